@@ -262,12 +262,17 @@ def cf_predict(spark: SparkSession, data_dir: str, cf_type: str = "item_based")
     return out.select(F.lit(kind).alias("kind"), "request_id", "user_id", "business_id", "stars")
 
 
+CF_TYPE_CONF = "spark.affinity.cfType"
+
+
 def cf_train_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf_train(spark, data_dir, "item_based")
+    """Train the model named by the session setting ``spark.affinity.cfType`` (default item_based)."""
+    return cf_train(spark, data_dir, spark.conf.get(CF_TYPE_CONF, "item_based"))
 
 
 def cf_predict_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf_predict(spark, data_dir, "item_based")
+    """Predict with the method named by ``spark.affinity.cfType`` (default item_based)."""
+    return cf_predict(spark, data_dir, spark.conf.get(CF_TYPE_CONF, "item_based"))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -426,3 +431,82 @@ def content_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     heldout = src.read_heldout(spark, data_dir).select("user_id", "business_id")
     expected = heldout.join(requests.select("user_id", "business_id").distinct(), ["user_id", "business_id"], "left_semi")
     return ev.precision_recall(predicted, expected, ["user_id", "business_id"])
+
+
+# ---------------------------------------------------------------- review feed
+
+def _ingest(spark: SparkSession, data_dir: str) -> str:
+    """Run the feed ingestion stream over the available feed; returns its table folder."""
+    from affinity.streaming.feed import ingest_feed
+
+    root = job_dir(spark, "feed_ingest", data_dir)
+    query = ingest_feed(src.read_feed_stream(spark, data_dir), f"{root}/tables", f"{root}/checkpoint")
+    query.awaitTermination()
+    return f"{root}/tables"
+
+
+def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the accepted-review table; one current row per review_id."""
+    from affinity.streaming.feed import current_feed_reviews
+
+    return current_feed_reviews(spark, _ingest(spark, data_dir))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine that the ingestion stream writes beside the accepted table."""
+    from affinity.streaming.feed import rejected_table
+
+    return rejected_table(spark, _ingest(spark, data_dir))
+
+
+def streaming_user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user count, sum and mean of current feed reviews, kept by a stateful stream."""
+    from affinity.streaming.aggregates import start_user_rating_stats, user_rating_stats_view
+
+    root = job_dir(spark, "feed_user_stats", data_dir)
+    start_user_rating_stats(src.read_feed_stream(spark, data_dir), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return user_rating_stats_view(spark, f"{root}/tables")
+
+
+def streaming_business_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash signatures of each business's current feed reviewers, kept by a stateful stream."""
+    from affinity.streaming.aggregates import business_signatures_view, start_business_signatures
+
+    root = job_dir(spark, "feed_signatures", data_dir)
+    start_business_signatures(src.read_feed_stream(spark, data_dir), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return business_signatures_view(spark, f"{root}/tables")
+
+
+def merge_feed(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    """Upsert the ingested feed into the stored review table at ``table_root``.
+
+    The first run stores the clean review table; every run publishes the
+    merged table as a new version, so a rerun after a stop republishes the
+    same rows.
+    """
+    from affinity.operators.feed import merge_updates
+    from affinity.sources import versioned
+    from affinity.streaming.feed import current_feed_reviews
+
+    if versioned.current_version(spark, table_root) is None:
+        versioned.publish(va.clean_reviews(src.read_reviews(spark, data_dir)), table_root)
+    base = versioned.read_current(spark, table_root, src.REVIEWS)
+    updates = current_feed_reviews(spark, _ingest(spark, data_dir))
+    versioned.publish(merge_updates(base, updates), table_root)
+    return versioned.read_current(spark, table_root, src.REVIEWS)
+
+
+def merge_feed_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_feed(spark, data_dir, f"{job_dir(spark, 'review_table', data_dir)}/reviews")
+
+
+def item_cf_retrain_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the item model on the merged review table; the stored model is
+    replaced only once the new one is completely written."""
+    from affinity.sources import versioned
+
+    root = job_dir(spark, "review_table", data_dir)
+    merged = merge_feed(spark, data_dir, f"{root}/reviews")
+    model_root = f"{root}/item_model"
+    versioned.publish(sim.item_cf_train(va.valid_ratings(merged)), model_root, "json")
+    return versioned.read_current(spark, model_root, io.ITEM_MODEL, "json")
