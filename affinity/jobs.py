@@ -510,3 +510,13 @@ def item_cf_retrain_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     model_root = f"{root}/item_model"
     versioned.publish(sim.item_cf_train(va.valid_ratings(merged)), model_root, "json")
     return versioned.read_current(spark, model_root, io.ITEM_MODEL, "json")
+
+
+# ---------------------------------------------------------------- learned predictor
+
+def rating_predictor_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star prediction for every request from a bias model fitted on valid reviews only."""
+    from affinity.plans.learned import fit_bias_model, predict_bias
+
+    mean, users, businesses = fit_bias_model(_ratings(spark, data_dir))
+    return predict_bias(src.read_requests(spark, data_dir), mean, users, businesses)
