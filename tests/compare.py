@@ -10,6 +10,13 @@ import pandas as pd
 
 TABLES = ("reviews", "review_feed", "heldout_ratings", "score_requests", "stop_words")
 
+# Columns that identify a row when a result has float columns that must be
+# compared with a tolerance; other results are matched on all non-float columns.
+MATCH_KEYS = {
+    "clean_reviews": ["review_id"],
+    "rejected_reviews": ["review_id"],
+}
+
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
