@@ -6,6 +6,7 @@ from affinity import jobs
 from affinity.plans import sql as reference
 from compare import MATCH_KEYS, assert_same, duckdb_result
 
+
 @pytest.mark.parametrize("name", reference.available())
 def test_job_matches_reference_sql(spark, sf001, name):
     job = getattr(jobs, name)
