@@ -23,17 +23,18 @@ RATING_COLUMNS = ("review_id", "user_id", "business_id", "stars", "created_at")
 def current_versions(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Per review_id the row with the greatest ``ingested_at``.
 
-    Rows equal in ``(review_id, ingested_at)`` are redelivered copies, so the
-    maximum of ``struct(ingested_at, ...)`` picks one version deterministically.
-    It is a plain aggregate, combined map-side, so a review redelivered many
-    times never gathers in one task.  Only ``columns`` travel through the
-    shuffle: rating jobs leave the review text behind.
+    The newest ``ingested_at`` of each review is a fixed-width hash aggregate
+    over two columns, combined map-side.  The rows carrying it are found by a
+    shuffled hash semi-join (no sort of the full rows and their text), and the
+    redelivered copies among them, which are equal in every column, collapse
+    in a hash ``distinct`` that reuses the join's partitioning.  Only
+    ``columns`` travel through the shuffle: rating jobs leave the text behind.
     """
-    payload = [c for c in columns if c not in ("review_id", "ingested_at")]
-    latest = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in payload])).alias("_v")
-    return reviews.groupBy("review_id").agg(latest).select(
-        *[F.col("review_id") if c == "review_id" else F.col(f"_v.{c}").alias(c) for c in columns]
-    )
+    keep = list(dict.fromkeys(["review_id", "ingested_at", *columns]))
+    rows = reviews.select(*keep)
+    latest = reviews.groupBy("review_id").agg(F.max("ingested_at").alias("ingested_at"))
+    current = rows.join(latest.hint("shuffle_hash"), ["review_id", "ingested_at"], "left_semi")
+    return current.distinct().select(*columns)
 
 
 def rejection_reason() -> Column:
