@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.numeric import pearson_from_sums
+from affinity.session import materialize
 
 # Rows per slice of a large group, and the most slices a group is cut into.
 SLICE_ROWS = 2048
@@ -96,20 +97,25 @@ def prefix_entries(entries: DataFrame, key: str, member: str, min_overlap: int)
     """Entries outside the last ``min_overlap − 1`` members of each key's set.
 
     Members are ordered globally by (number of keys holding them, member), so
-    popular members come last.  The last members of each key are found with
-    ``min_overlap − 1`` rounds of a max aggregate (combined map-side; the join
-    back is skew-split by adaptive execution), never by sorting a whole group
-    in one task.
+    popular members come last.  The last ``min_overlap − 1`` members of each
+    key are a ``row_number`` top-k: Spark keeps the top k of every key in each
+    map task before the shuffle (a partial group limit), so even a key holding
+    a third of all rows sends at most k rows per task to the final ranking.
+    They are then removed by an anti-join on (key, member).
     """
+    drop = max(min_overlap - 1, 0)
+    pairs = entries.select(key, member)
+    if drop == 0:
+        return pairs
     freq = entries.groupBy(member).agg(F.count(F.lit(1)).alias("_mf"))
-    ordered = entries.select(key, member).join(freq, member).select(
-        key, member, F.struct(F.col("_mf"), F.col(member)).alias("_ord")
+    ordered = pairs.join(freq, member)
+    last_first = Window.partitionBy(key).orderBy(F.col("_mf").desc(), F.col(member).desc())
+    last = (
+        ordered.withColumn("_rn", F.row_number().over(last_first))
+        .filter(F.col("_rn") <= drop)
+        .select(key, member)
     )
-    remaining = ordered
-    for _ in range(max(min_overlap - 1, 0)):
-        top = remaining.groupBy(key).agg(F.max("_ord").alias("_top"))
-        remaining = remaining.join(top, key).filter(F.col("_ord") < F.col("_top")).drop("_top")
-    return remaining.select(key, member)
+    return pairs.join(last, [key, member], "left_anti")
 
 
 def candidate_pairs(entries: DataFrame, key: str, member: str, min_overlap: int) -> DataFrame:
@@ -189,8 +195,11 @@ def overlap_pairs(
     """Pairs of keys sharing at least ``min_overlap`` members, exactly.
 
     ``entries`` holds distinct ``(key, member[, value])`` rows.  Output as in
-    :func:`verify_pairs`, restricted to ``n >= min_overlap``.
+    :func:`verify_pairs`, restricted to ``n >= min_overlap``.  The entries are
+    read by the candidate and the verification steps several times, so they
+    are computed once into the checkpoint folder first.
     """
+    entries = materialize(entries)
     if min_overlap <= 1:
         counts = cooccurrence_counts(entries, key, member)
         return verify_pairs(counts.select("id1", "id2"), entries, key, member, value)

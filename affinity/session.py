@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.affinity.workDir"
 _local_fallback: dict[str, str] = {}
@@ -55,3 +55,14 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan refers to the same input many times: later stages read
+    the written copy instead of recomputing it, and a lost executor costs a
+    re-read of that copy, not a replay of the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
