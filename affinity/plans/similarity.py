@@ -12,6 +12,7 @@ from affinity.operators.minhash import (
     lsh_candidates,
     minhash_signatures,
 )
+from affinity.session import materialize
 from affinity.operators.pairs import (
     cooccurrence_counts,
     jaccard,
@@ -34,7 +35,7 @@ def similar_businesses_exact(ratings: DataFrame, threshold: float = 0.05) -> Dat
     reviewer's businesses are paired in slices across tasks) and divided by
     the union size.
     """
-    entries = business_entries(ratings)
+    entries = materialize(business_entries(ratings))
     counts = cooccurrence_counts(entries, "business_id", "user_id")
     sizes = set_sizes(entries, "business_id")
     s1 = sizes.select(F.col("business_id").alias("id1"), F.col("_size").alias("size1"))
@@ -71,12 +72,13 @@ def similar_businesses_lsh(
     """``(b1, b2, sim)``: MinHash/LSH candidates confirmed by exact Jaccard.
 
     LSH may miss pairs but never adds a wrong one, since every candidate is
-    checked against the full reviewer sets.
+    checked against the full reviewer sets.  The distinct (business, user)
+    entries feed both the signatures and the check, so they are computed once
+    into the checkpoint folder.
     """
-    entries = business_entries(ratings)
-    cands = business_lsh_candidates(ratings, num_hashes, bands, seed).select(
-        F.col("b1").alias("id1"), F.col("b2").alias("id2")
-    )
+    entries = materialize(business_entries(ratings))
+    sigs = minhash_signatures(entries, "business_id", "user_id", num_hashes, seed)
+    cands = lsh_candidates(lsh_buckets(sigs, "business_id", num_hashes, bands), "business_id")
     checked = verify_pairs(cands, entries, "business_id", "user_id")
     sim = jaccard(F.col("n"), F.col("size1"), F.col("size2"))
     return checked.withColumn("sim", sim).filter(F.col("sim") >= F.lit(threshold)).select(
