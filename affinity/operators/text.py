@@ -15,13 +15,24 @@ def tokenize_reviews(reviews: DataFrame, mode: str = "split") -> DataFrame:
     ).select("review_id", "business_id", F.col("position").cast("int").alias("position"), "token")
 
 
-def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, col: str = "token") -> DataFrame:
+# Most stop words that are shipped to every task; a longer list is joined by shuffle.
+BROADCAST_STOP_WORDS = 100_000
+
+
+def remove_stop_words(
+    tokens: DataFrame, stop_words: DataFrame, col: str = "token", broadcast_limit: int = BROADCAST_STOP_WORDS
+) -> DataFrame:
     """Drop tokens equal to a stop word (exact match, after the list is cleaned).
 
-    The list is a fixed, small vocabulary, so it is broadcast.
+    A stop-word list is normally a few hundred words, so it is broadcast and
+    the token stream is filtered without a shuffle.  The list is counted
+    first: beyond ``broadcast_limit`` words the anti-join is left to a
+    shuffle, so an unexpectedly long list never floods the executors.
     """
     words = stop_words.select(F.col("word").alias(col))
-    return tokens.join(F.broadcast(words), col, "left_anti")
+    if words.count() <= broadcast_limit:
+        words = F.broadcast(words)
+    return tokens.join(words, col, "left_anti")
 
 
 def term_frequency(tokens: DataFrame) -> DataFrame:

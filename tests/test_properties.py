@@ -101,3 +101,20 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
     many = {(r["b1"], r["b2"]): r["sim"] for r in sim.item_cf_train(ratings.repartition(13)).collect()}
     assert one.keys() == many.keys()
     assert all(abs(one[k] - many[k]) < 1e-12 for k in one)
+
+
+def test_stop_words_removed_alike_with_and_without_broadcast(spark):
+    from affinity.operators.text import remove_stop_words
+
+    tokens = spark.createDataFrame(
+        [("b1", "the"), ("b1", "food"), ("b2", "The"), ("b2", "and"), ("b3", "don't"), ("b3", None)],
+        "business_id string, token string",
+    )
+    words = spark.createDataFrame([("the",), ("and",), ("don't",), ("and",)], "word string")
+    small = remove_stop_words(tokens, words)
+    shuffled = remove_stop_words(tokens, words, broadcast_limit=0)
+    expected = {("b1", "food"), ("b2", "The"), ("b3", None)}
+    for df in (small, shuffled):
+        rows = [tuple(r) for r in df.select("business_id", "token").collect()]
+        assert len(rows) == len(expected)
+        assert set(rows) == expected
