@@ -75,14 +75,39 @@ def user_rating_stats_view(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def membership_sources(members_dir: str, batch_id: int, snapshot_every: int) -> list[str]:
+    """Folders whose deltas sum to the net membership after ``batch_id``.
+
+    Batches whose id is a positive multiple of ``snapshot_every`` write
+    ``snapshot-<id>``, the folded membership up to and including that batch.  A batch reads the latest
+    snapshot strictly before it plus the delta folders after that snapshot, so
+    at most ``snapshot_every`` delta folders are opened however long the stream
+    runs.  The snapshot ids follow from the batch id alone, so a replayed batch
+    reads exactly what its first attempt read.
+    """
+    last = ((batch_id - 1) // snapshot_every) * snapshot_every if batch_id > 0 else 0
+    if last > 0:
+        return [f"{members_dir}/snapshot-{last}"] + [
+            f"{members_dir}/batch-{i}" for i in range(last + 1, batch_id + 1)
+        ]
+    return [f"{members_dir}/batch-{i}" for i in range(0, batch_id + 1)]
+
+
 def start_business_signatures(
-    feed_stream: DataFrame, out_dir: str, checkpoint: str, num_hashes: int = 70, seed: int = 42
+    feed_stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    num_hashes: int = 70,
+    seed: int = 42,
+    snapshot_every: int = 20,
 ) -> StreamingQuery:
     """Keep MinHash signatures of each business's reviewer set current.
 
     Each batch appends membership deltas per (business, user), then recomputes
     the signatures of only the businesses the batch touched, from their net
-    membership; a business whose last reviewer left gets an empty marker.
+    membership; a business whose last reviewer left gets an empty marker.  The
+    net membership is read from the latest snapshot and the deltas after it
+    (see :func:`membership_sources`).
     """
     spark = feed_stream.sparkSession
     members_dir, sig_dir = f"{out_dir}/members", f"{out_dir}/signatures"
@@ -94,14 +119,18 @@ def start_business_signatures(
         try:
             deltas = changes.groupBy("business_id", "user_id").agg(F.sum("sign").cast("long").alias("d"))
             deltas.write.mode("overwrite").parquet(f"{members_dir}/batch-{batch_id}")
-            touched = changes.select("business_id").distinct()
-            members = (
-                batch_table(spark, members_dir, MEMBER_DELTAS)
-                .join(touched, "business_id", "left_semi")
+            net = (
+                spark.read.schema(MEMBER_DELTAS)
+                .parquet(*membership_sources(members_dir, batch_id, snapshot_every))
                 .groupBy("business_id", "user_id")
-                .agg(F.sum("d").alias("d"))
+                .agg(F.sum("d").cast("long").alias("d"))
                 .filter(F.col("d") > 0)
             )
+            if batch_id > 0 and batch_id % snapshot_every == 0:
+                net.write.mode("overwrite").parquet(f"{members_dir}/snapshot-{batch_id}")
+                net = spark.read.schema(MEMBER_DELTAS).parquet(f"{members_dir}/snapshot-{batch_id}")
+            touched = changes.select("business_id").distinct()
+            members = net.join(touched, "business_id", "left_semi")
             sigs = explode_signatures(
                 minhash_signatures(members, "business_id", "user_id", num_hashes, seed), "business_id"
             )

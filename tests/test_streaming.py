@@ -76,3 +76,23 @@ def test_stateful_aggregates_match_batch(spark, sf001, feed_parts):
     sig_cols = ["business_id", "k", "minhash"]
     expected = explode_signatures(minhash_signatures(current, "business_id", "user_id"), "business_id")
     assert collect(business_signatures_view(spark, sig_out), sig_cols) == collect(expected, sig_cols)
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 2])
+def test_signatures_from_membership_snapshots_match_batch(spark, sf001, feed_parts, snapshot_every):
+    parts, root = feed_parts
+    src_dir = os.path.join(root, "in")
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(src_dir, f"part-{i}.parquet"))
+    sig_out = os.path.join(root, "sigs")
+    start_business_signatures(
+        stream_of(spark, src_dir), sig_out, os.path.join(root, "c"), snapshot_every=snapshot_every
+    ).awaitTermination()
+    snapshots = sorted(d for d in os.listdir(os.path.join(sig_out, "members")) if d.startswith("snapshot-"))
+    assert snapshots == sorted(f"snapshot-{b}" for b in range(1, len(parts)) if b % snapshot_every == 0)
+
+    feed = spark.read.schema(REVIEW_FEED).parquet(os.path.join(sf001, "review_feed.parquet"))
+    current = latest_per_review(accepted_lines(classify_feed_lines(feed)))
+    sig_cols = ["business_id", "k", "minhash"]
+    expected = explode_signatures(minhash_signatures(current, "business_id", "user_id"), "business_id")
+    assert collect(business_signatures_view(spark, sig_out), sig_cols) == collect(expected, sig_cols)
