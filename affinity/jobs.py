@@ -35,6 +35,11 @@ def _text_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid reviews' ids without their text, for id-only uses of the content jobs."""
+    return va.valid_ratings(src.read_reviews(spark, data_dir), ("review_id", "user_id", "business_id"))
+
+
 def _out(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
     return f"{job_dir(spark, job, data_dir)}/{name}"
 
@@ -381,11 +386,15 @@ def business_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ct.term_document_frequency(_text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir))
+    return ct.term_document_frequency(
+        _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
+    )
 
 
 def business_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ct.business_tfidf(_text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir))
+    return ct.business_tfidf(
+        _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
+    )
 
 
 def business_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,12 +402,14 @@ def business_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ct.user_word_profiles(_text_reviews(spark, data_dir), business_word_profiles(spark, data_dir))
+    return ct.user_word_profiles(_review_ids(spark, data_dir), business_word_profiles(spark, data_dir))
 
 
 def train_content_model(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
     """Build the content model, write it as one tagged folder and load it back."""
-    business, users = ct.content_model(_text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir))
+    business, users = ct.content_model(
+        _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
+    )
     io.write_content_model(business, users, path)
     return io.read_content_model(spark, path)
 
@@ -421,7 +432,9 @@ def content_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_scores_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    business, users = ct.content_model(_text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir))
+    business, users = ct.content_model(
+        _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
+    )
     return ct.profile_cosine(src.read_requests(spark, data_dir), business, users)
 
 
