@@ -49,7 +49,8 @@ def pairs_within_groups(
     slice against the group and each pair is emitted exactly once.
     """
     group_cols = list(group_cols)
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize"))
+    # A group of one row has no pair; dropping those first keeps them out of both join sides.
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize")).filter(F.col("_gsize") > 1)
     sized = df.join(sizes, group_cols).withColumn(
         "_slices",
         F.least(F.ceil(F.col("_gsize") / F.lit(slice_rows)), F.lit(max_slices)).cast("int"),
