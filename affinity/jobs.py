@@ -405,10 +405,15 @@ def user_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.user_word_profiles(_review_ids(spark, data_dir), business_word_profiles(spark, data_dir))
 
 
-def train_content_model(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
-    """Build the content model, write it as one tagged folder and load it back."""
+def train_content_model(
+    spark: SparkSession, data_dir: str, path: str, mode: str = "split"
+) -> tuple[DataFrame, DataFrame]:
+    """Build the content model with tokenizer ``mode``, write it as one tagged folder and load it back."""
     business, users = ct.content_model(
-        _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
+        _text_reviews(spark, data_dir),
+        src.read_stop_words(spark, data_dir),
+        mode=mode,
+        ratings=_review_ids(spark, data_dir),
     )
     io.write_content_model(business, users, path)
     return io.read_content_model(spark, path)
@@ -431,6 +436,22 @@ def content_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
+def content_predict_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose profile cosine reaches 0.01, with profiles built from ASCII-letter words only.
+
+    The ``ascii`` tokenizer deletes punctuation and keeps only tokens made of
+    the letters a-z, so accented, Cyrillic, kana and Han words and tokens with
+    digits leave the vocabulary; comparing its results with ``content_predict``
+    shows how much those words carry.
+    """
+    business, users = train_content_model(spark, data_dir, _out(spark, "content_ascii", data_dir, "model"), "ascii")
+    requests = src.read_requests(spark, data_dir)
+    kept = ct.content_predict(requests, business, users)
+    path = _out(spark, "content_predict_ascii", data_dir, "predictions")
+    io.write_predictions(kept.select("user_id", "business_id", "sim").distinct(), path, "sim")
+    return kept
+
+
 def content_scores_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     business, users = ct.content_model(
         _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), ratings=_review_ids(spark, data_dir)
