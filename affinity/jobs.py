@@ -405,6 +405,12 @@ def user_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.user_word_profiles(_review_ids(spark, data_dir), business_word_profiles(spark, data_dir))
 
 
+def user_word_profiles_600(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User word lists with a budget of 600 entries instead of 500 (three full business
+    profiles of 200 terms), to see how the budget changes user profiles."""
+    return ct.user_word_profiles(_review_ids(spark, data_dir), business_word_profiles(spark, data_dir), 600)
+
+
 def train_content_model(
     spark: SparkSession, data_dir: str, path: str, mode: str = "split"
 ) -> tuple[DataFrame, DataFrame]:
