@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import packing, repeats, sharding
+from affinity.llm import decontamination, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,22 @@ def _vocabulary(name: str) -> str:
         return file.read()
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands in the benchmark's items, and in which."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.match(docs, _table(spark, data_dir, "benchmark"), keep_text=False)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    n_hit = decontamination.hit_words(F.col("matches"))
+    return marked.select(
+        "doc.doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of texts that are equal but for white space."""
     return repeats.equal_texts(_table(spark, data_dir, "documents"))

@@ -17,6 +17,8 @@ from affinity.session import materialize
 # (2^20 rows).  More documents than slots only mean more false alarms.
 FILTER_SLOTS = 1 << 26
 HASHES = 2
+# A group's rows are spread over this many parts when they learn which row stays.
+PARTS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -68,7 +70,8 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     maybe, unique = split_by_repeats(hashes, "text_sha256", slots)
     order = F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row"))
     groups = maybe.groupBy("text_sha256").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
-    decided = maybe.join(groups, "text_sha256").select(
+    groups = groups.withColumn("of_group", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    decided = maybe.withColumn("of_group", F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int")).join(groups, ["text_sha256", "of_group"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

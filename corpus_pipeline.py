@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.llm import repeats
+from affinity.llm import decontamination, repeats
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -16,4 +16,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return repeats.drop_repeats(docs)
 
 
-STAGES = [("exact copies", drop_exact_copies)]
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that hold a passage of a benchmark item."""
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+STAGES = [("exact copies", drop_exact_copies), ("benchmark passages", drop_benchmark_passages)]
