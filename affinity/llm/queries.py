@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontamination, packing, repeats, sharding
+from affinity.llm import decontamination, near_copies, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.equal_texts(_table(spark, data_dir, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_copies.link_groups(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))

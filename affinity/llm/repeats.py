@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm import bloom
 from affinity.session import materialize
 
-# Slots of the filter.  The broadcast part has one row for each 64 slots at most
-# (2^20 rows).  More documents than slots only mean more false alarms.
-FILTER_SLOTS = 1 << 26
-HASHES = 2
 # A group's rows are spread over this many parts when they learn which row stays.
 PARTS = 32
 
@@ -26,32 +23,14 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), " \t\n\x0b\x0c\r", "")
 
 
-def _slots(code: Column, slots: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(code, F.lit(i)), F.lit(slots)) for i in range(HASHES)]
+def split_by_repeats(rows: DataFrame, code: str, slots: int = bloom.SLOTS) -> tuple[DataFrame, DataFrame]:
+    """Splits ``rows`` into those whose ``code`` may occur twice and those where it can't."""
+    repeated = bloom.of_keys(rows, F.col(code), times=2, slots=slots)
+    tested = bloom.with_hit(rows, F.col(code), repeated, "may_repeat", slots)
+    return tested.where("may_repeat").drop("may_repeat"), tested.where("not may_repeat").drop("may_repeat")
 
 
-def split_by_repeats(rows: DataFrame, code: str, slots: int = FILTER_SLOTS) -> tuple[DataFrame, DataFrame]:
-    """Splits ``rows`` into those whose ``code`` may occur twice and those where it can't.
-
-    Counting shuffles one number for each slot that a task has met, not the rows.
-    """
-    used = rows.select(F.explode(F.array(*_slots(F.col(code), slots))).alias("slot"))
-    repeated = used.groupBy("slot").agg(F.count("*").alias("rows")).where("rows > 1")
-    word = F.floor(F.col("slot") / 64)
-    words = repeated.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    tested = rows
-    for i, slot in enumerate(_slots(F.col(code), slots)):
-        tested = (
-            tested.withColumn("_slot", slot)
-            .join(F.broadcast(words.select(F.col("word").alias("_word"), F.col("bits").alias(f"_bits{i}"))), F.floor(F.col("_slot") / 64) == F.col("_word"), "left")
-            .withColumn(f"_hit{i}", F.coalesce(F.getbit(f"_bits{i}", F.pmod("_slot", F.lit(64)).cast("int")) == 1, F.lit(False)))
-            .drop("_slot", "_word", f"_bits{i}")
-        )
-    both = F.col("_hit0") & F.col("_hit1")
-    return tested.where(both).select(*rows.columns), tested.where(~both).select(*rows.columns)
-
-
-def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slots: int = FILTER_SLOTS) -> DataFrame:
+def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slots: int = bloom.SLOTS) -> DataFrame:
     """Says for each row which row of its group of equal texts stays.
 
     Of equal texts the longest original stays, then the smallest id (null last),
@@ -82,7 +61,7 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return decided.unionByName(alone)
 
 
-def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slots: int = FILTER_SLOTS) -> DataFrame:
+def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slots: int = bloom.SLOTS) -> DataFrame:
     """One whole row for each group of equal texts, by the same choice as ``equal_texts``.
 
     Only rows whose hash may be repeated are shuffled, at most one from each task

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.llm import decontamination, repeats
+from affinity.llm import decontamination, near_copies, repeats
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -16,9 +16,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return repeats.drop_repeats(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group of near copies."""
+    return near_copies.keep_one_of_each_group(docs)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-STAGES = [("exact copies", drop_exact_copies), ("benchmark passages", drop_benchmark_passages)]
+STAGES = [("exact copies", drop_exact_copies), ("near copies", drop_near_copies), ("benchmark passages", drop_benchmark_passages)]
