@@ -35,7 +35,7 @@ WORD_BYTES = ~textcodes.byte_class(r"[\x20\x09-\x0D]")
 COUNTERS = 1 << 20
 SLICES = 64
 # Parts of the n-gram space in which two sets' sizes are compared.
-PARTS = 16
+PARTS = 64
 # A list of more rows than this is paired in slices, each with a hub of its own.
 LIST_ROWS = 100_000
 # Further rounds that try one hub for each list before all remaining pairs are tried.
@@ -90,7 +90,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
                 if len(grams) <= COUNTERS // 8:
                     np.add.at(counts, grams % COUNTERS, 1)
                 row = np.repeat(np.arange(len(block)), np.diff(bounds))
-                parts = np.bincount(row * PARTS + (grams >> np.uint64(60)).astype(np.int64), minlength=len(block) * PARTS)
+                parts = np.bincount(row * PARTS + (grams >> np.uint64(58)).astype(np.int64), minlength=len(block) * PARTS)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").slice(block.first, len(block)),
@@ -177,7 +177,8 @@ def shared_lists(entries: DataFrame) -> DataFrame:
     # One of two fixed orders picks each list's hub, so lists of one group mostly agree on it.
     rank = F.xxhash64("code", F.pmod("gram", F.lit(2)))
     members = Window.partitionBy("gram", "slice").orderBy("rank", "code").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    led = entries.withColumn("rank", rank).select(
+    # The order is worked out after the shuffle, so that it isn't sent along.
+    led = entries.repartition("gram", "slice").withColumn("rank", rank).select(
         "gram", "code", "size", "at", F.first(F.struct("code", "size", "at")).over(members).alias("hub"), F.last("code").over(members).alias("last"), "slice"
     )
     return materialize(led.where("slice > 0 or hub.code <> last").select("gram", "code", "size", "at", "hub"))
@@ -216,7 +217,7 @@ def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, similarity: Si
     made = [classes.select(F.col("code").alias(end), F.col("size").alias(f"{end}_size"), F.col("parts").alias(f"{end}_parts"), F.col("speaker").alias(f"{end}_speaker")) for end in ("a", "b")]
     shared = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     pairs = materialize(pairs.join(made[0], "a").join(made[1], "b").where(shared >= similarity.overlap(F.col("a_size"), F.col("b_size"))).select("a", "b", "a_speaker", "b_speaker"))
-    wanted = pairs.select(F.explode(F.array("a_speaker", "b_speaker")).alias("doc_id"))
+    wanted = pairs.select(F.col("a_speaker").alias("doc_id")).distinct().unionByName(pairs.select(F.col("b_speaker").alias("doc_id")).distinct())
     needed = bloom.with_hit(docs, F.col("doc_id"), bloom.of_keys(wanted, F.col("doc_id")), "needed").where("needed").select("text")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontamination, near_copies, packing, repeats, sharding
+from affinity.llm import decontamination, near_copies, ordering, packing, pseudonyms, quality, repeats, sharding, toxicity, training
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,37 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scores(rows: DataFrame, threshold: float) -> DataFrame:
+    held_out = training.fold(F.col("doc.doc_id")) == 1
+    return rows.select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _scores(quality.score(docs, quality.train(docs, _table(spark, data_dir, "labels")), keep_text=False), 0.5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _scores(toxicity.score(docs, toxicity.train(docs, _table(spark, data_dir, "labels")), keep_text=False), 0.7)
+
+
+def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token records of all documents in a shuffled order that a key fixes."""
+    return ordering.training_order(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"), key=20240229)
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with pseudonyms for card and phone numbers, network addresses and dates.
+
+    The key comes from the setting ``spark.affinity.pseudonymKey``; its default only suits trials.
+    """
+    key = spark.conf.get("spark.affinity.pseudonymKey", "trial")
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of texts that are equal but for white space."""
     return repeats.equal_texts(_table(spark, data_dir, "documents"))
