@@ -7,19 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontamination, near_copies, ordering, packing, pseudonyms, quality, repeats, sharding, toxicity, training
+from affinity.llm import decontamination, main_text, near_copies, ordering, packing, pseudonyms, quality, repeats, sharding, toxicity, training
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """Tokeniser JSON from the folder that the environment variable TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages, main_text.train(pages))
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document also stands in the benchmark's items, and in which."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
@@ -55,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token records of all documents in a shuffled order that a key fixes."""
-    return ordering.training_order(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"), key=20240229)
+    return ordering.training_order(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), key=20240229)
 
 
 def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    pieces = packing.pack(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -1,14 +1,24 @@
 """Prepares a text corpus for language-model training, stage by stage.
 
-Each stage takes the documents that its predecessor kept; all but the last
-return the columns of ``documents``.
+Each stage is a function of ``(spark, docs, data_dir)``.  It takes the documents
+that its predecessor kept and returns those that it keeps, with all their
+columns; the last one returns the packed sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from affinity.llm import decontamination, near_copies, repeats
+from affinity.llm import decontamination, near_copies, packing, quality, repeats
+from affinity.llm.queries import vocabulary
+from affinity.session import materialize
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that the quality classifier takes for bad ones."""
+    model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.score(docs, model).where("score >= 0.5").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,4 +36,24 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-STAGES = [("exact copies", drop_exact_copies), ("near copies", drop_near_copies), ("benchmark passages", drop_benchmark_passages)]
+def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Packs the documents into sequences of 2048 tokens."""
+    pieces = packing.pack(docs, vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+STAGES = [
+    ("quality", keep_good_documents),
+    ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
+    ("benchmark passages", drop_benchmark_passages),
+    ("packing", pack_documents),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies all stages to the documents; each result is stored before the next stage reads it."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for _, stage in STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir))
+    return STAGES[-1][1](spark, docs, data_dir)
