@@ -195,7 +195,8 @@ def train(pages: DataFrame, page_id: str = "page_id", html_column: str = "html")
     Without any such page it knows nothing and takes every block for an article.
     """
     short = pages.where(F.length(html_column) <= TRAINING_CHARS).select(page_id, F.col(html_column).alias("html"))
-    sample = short.orderBy(F.xxhash64(page_id), page_id).limit(TRAINING_PAGES).collect()
+    chosen = short.select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(TRAINING_PAGES)
+    sample = short.join(F.broadcast(chosen), page_id, "left_semi").orderBy(page_id).limit(TRAINING_PAGES).collect()
     random, examples = np.random.default_rng(0), []
     for row in sample:
         blocks = page_blocks(row["html"])[:TRAINING_BLOCKS]
