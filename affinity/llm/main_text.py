@@ -60,7 +60,7 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 PATH, WORDS, MEASURES = 64, 32, 6
 HIDDEN_UNITS = 16
 # Bounds of the training sample; longer pages and sequences are only left out of training.
-TRAINING_PAGES, TRAINING_CHARS, TRAINING_BLOCKS, LAYOUTS, EPOCHS = 300, 50_000, 60, 4, 5
+TRAINING_PAGES, TRAINING_CHARS, TRAINING_BLOCKS, LAYOUTS, STEPS = 300, 50_000, 60, 4, 300
 BATCH_STEPS = 50_000
 
 Block = tuple[tuple[str, ...], str, float]
@@ -178,13 +178,18 @@ def _other_layout(page: list[Block], random: np.random.Generator) -> tuple[list[
     blocks: list[Block] = []
     labels: list[int] = []
     kinds = list(FURNITURE)
-    some = lambda: [rest[int(i)] for i in random.integers(len(rest), size=int(random.integers(1, 6)))]
+
+    def some() -> list[Block]:
+        # Notices and comments have sentences like an article's, so text alone must not decide.
+        source = article if random.random() < 0.4 else rest
+        return [source[int(i)] for i in random.integers(len(source), size=int(random.integers(1, 6)))]
+
     for kind in random.permutation(["menu", "header", "notice", "advert", "sidebar", "form"])[: int(random.integers(1, 5))]:
         put(some(), FURNITURE[kind], 0)
     put(article, ARTICLE, 1)
-    if random.random() < 0.4:  # readers write like authors, so comments are sentences of the article
-        put([article[int(i)] for i in random.integers(len(article), size=3)], FURNITURE["comments"], 0)
-    for kind in random.permutation(kinds[2:7])[: int(random.integers(1, 4))]:
+    if random.random() < 0.5:  # comments mostly follow the article at once
+        put([article[int(i)] for i in random.integers(len(article), size=int(random.integers(1, 5)))], FURNITURE["comments"], 0)
+    for kind in random.permutation(kinds[2:])[: int(random.integers(1, 4))]:
         put(some(), FURNITURE[kind], 0)
     return blocks, labels
 
@@ -217,7 +222,7 @@ def train(pages: DataFrame, page_id: str = "page_id", html_column: str = "html")
         label, _ = _padded(np.array([[-1 if k is None else k] for _, labels in some for k in labels], dtype=float), sizes)
         batches.append((x, mask, np.maximum(label[:, :, 0], 0), mask & (label[:, :, 0] >= 0)))
     if batches:
-        model.fit(batches, EPOCHS)
+        model.fit(batches, epochs=-(-STEPS // len(batches)))
     else:
         model.weights["a"] = np.full(1, 10.0)
     return model

@@ -34,8 +34,8 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
 def total_counts(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None], masks: int = 0) -> np.ndarray:
     """Adds up an array of ``shape`` over all rows; ``add`` counts a batch into it.
 
-    Each task sends its array once, in slices that are added up in parallel, so
-    the result has a fixed size however many rows there are.  The last ``masks``
+    Each task sends its array once: the places that aren't zero, in slices that are
+    added up in parallel.  The result has a fixed size however many rows there are.  The last ``masks``
     lines of the array are sets of bits, which are joined instead.
     """
     lines, width = shape
@@ -45,17 +45,21 @@ def total_counts(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndar
         for batch in batches:
             add(counts, batch)
         if counts.any():
-            parts = [p.tobytes() for p in np.split(counts.astype("<u4"), SLICES, axis=1)]
+            parts = []
+            for part in np.split(counts, SLICES, axis=1):
+                place = np.flatnonzero(part)
+                parts.append(np.concatenate((place, part.ravel()[place])).astype("<u4").tobytes())
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                new = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64).reshape(lines, -1)
-                old = sums.setdefault(number, np.zeros_like(new))
-                old[: lines - masks] += new[: lines - masks]
-                old[lines - masks :] |= new[lines - masks :]
+                place, new = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64).reshape(2, -1)
+                total = sums.setdefault(number, np.zeros(lines * width // SLICES, dtype=np.int64))
+                first_mask = np.searchsorted(place, (lines - masks) * (width // SLICES))
+                total[place[:first_mask]] += new[:first_mask]
+                total[place[first_mask:]] |= new[first_mask:]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
     schema = "slice int, counts binary"
