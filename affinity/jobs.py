@@ -10,6 +10,8 @@ what is returned is what a later job would load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def _review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
-    return f"{job_dir(spark, job, data_dir)}/{name}"
+    """A fresh folder for one result, so that a later run never breaks an earlier one."""
+    return f"{job_dir(spark, job, data_dir)}/{name}-{uuid.uuid4().hex}"
 
 
 # ---------------------------------------------------------------- validation
@@ -248,13 +251,13 @@ def user_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_train(spark: SparkSession, data_dir: str, cf_type: str = "item_based") -> DataFrame:
-    """Train the model named by ``cf_type``: ``'item_based'`` exactly, anything else user-based (LSH)."""
+    """Train the model named by ``cf_type``: ``'item_based'`` exactly, anything else user-based."""
     if cf_type == "item_based":
         model = _out(spark, "cf_train_entry", data_dir, "item_model")
         edges = train_item_model(spark, src.read_reviews(spark, data_dir), model)
         return edges.select(F.lit("item").alias("kind"), F.col("b1").alias("id1"), F.col("b2").alias("id2"), "sim")
     model = _out(spark, "cf_train_entry", data_dir, "user_model")
-    edges = train_user_model(spark, src.read_reviews(spark, data_dir), model, "lsh")
+    edges = train_user_model(spark, src.read_reviews(spark, data_dir), model)
     return edges.select(F.lit("user").alias("kind"), F.col("u1").alias("id1"), F.col("u2").alias("id2"), "sim")
 
 

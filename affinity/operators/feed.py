@@ -49,6 +49,9 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("payload"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores text after the object; inside a list or an object such text is an error.
+    for before, after in (("[", "]"), ('{"v":', "}")):
+        is_object = is_object & F.try_parse_json(F.concat(F.lit(before), "payload", F.lit(after))).isNotNull()
     ids_ok = F.lit(True)
     for name in ID_FIELDS:
         ids_ok = ids_ok & (_json_type(v, name) == F.lit("STRING"))

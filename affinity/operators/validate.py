@@ -25,7 +25,7 @@ def current_versions(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS
 
     The newest ``ingested_at`` of each review is a fixed-width hash aggregate
     over two columns, combined map-side.  The rows carrying it are found by a
-    shuffled hash semi-join (no sort of the full rows and their text), and the
+    semi-join, and the
     redelivered copies among them, which are equal in every column, collapse
     in a hash ``distinct`` that reuses the join's partitioning.  Only
     ``columns`` travel through the shuffle: rating jobs leave the text behind.
@@ -33,7 +33,7 @@ def current_versions(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS
     keep = list(dict.fromkeys(["review_id", "ingested_at", *columns]))
     rows = reviews.select(*keep)
     latest = reviews.groupBy("review_id").agg(F.max("ingested_at").alias("ingested_at"))
-    current = rows.join(latest.hint("shuffle_hash"), ["review_id", "ingested_at"], "left_semi")
+    current = rows.join(latest, ["review_id", "ingested_at"], "left_semi")
     return current.distinct().select(*columns)
 
 

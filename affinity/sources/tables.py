@@ -88,10 +88,5 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review feed as a streaming source over its Parquet file(s)."""
-    return (
-        spark.readStream.schema(REVIEW_FEED)
-        .option("pathGlobFilter", "review_feed.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """The review feed as a streaming source over its file or its folder of part files."""
+    return spark.readStream.schema(REVIEW_FEED).parquet(f"{data_dir}/review_feed.parquet*")

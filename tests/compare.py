@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLES = ("reviews", "review_feed", "heldout_ratings", "score_requests", "stop_words")
 
@@ -18,6 +19,14 @@ MATCH_KEYS = {
 }
 
 
+def data_folder() -> str:
+    """The folder that holds the test tables."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,12 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from compare import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,12 +33,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(data_folder(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001():
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(data_folder(), "sf0.001")
 
 
 @pytest.fixture

@@ -7,12 +7,12 @@ import pytest
 
 from affinity import jobs
 from affinity.plans import sql as reference
-from compare import MATCH_KEYS, assert_same, duckdb_result
-from conftest import data_root
+from compare import MATCH_KEYS, assert_same, data_folder, duckdb_result
+
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(data_root(), "odd")
+    return os.path.join(data_folder(), "odd")
 
 
 @pytest.mark.parametrize("name", reference.available())
