@@ -57,7 +57,7 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 
-PATH, WORDS, MEASURES = 64, 32, 6
+PATH, WORDS, MEASURES = 256, 32, 6
 HIDDEN_UNITS = 16
 # Bounds of the training sample; longer pages and sequences are only left out of training.
 TRAINING_PAGES, TRAINING_CHARS, TRAINING_BLOCKS, LAYOUTS, STEPS = 300, 50_000, 60, 4, 300
@@ -168,7 +168,10 @@ def _other_layout(page: list[Block], random: np.random.Generator) -> tuple[list[
         return (word,) if word in BLOCKS and random.random() < 0.5 else (("div", "section", "ul")[int(random.integers(3))], word)
 
     def put(texts: list[Block], words: list[str], label: int) -> None:
-        around = ("html", "body", *landmark(words)) if random.random() < 0.9 else ("html", "body", "div")
+        # Pages differ in what stands around a landmark, and some have two or none.
+        around = tuple(word for word in ("html", "body", "div", "section", "main") if random.random() < (0.7, 0.1)[word == "main"])
+        for _ in range(int(random.choice(3, p=[0.05, 0.65, 0.3]))):
+            around += landmark(words)
         for path, text, link in texts:
             blocks.append(((*around, path[-1] if path and path[-1] in BLOCKS else "p"), text, link))
             labels.append(label)

@@ -20,7 +20,7 @@ from affinity.llm import textcodes
 
 BLANK, LETTER, MARK, OTHER = range(4)
 # Distinct runs remembered per worker; beyond it the memory starts afresh.
-MAX_RUNS = 1_000_000
+MAX_RUNS = 600_000
 
 
 def _classes() -> np.ndarray:

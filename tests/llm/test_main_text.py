@@ -27,15 +27,15 @@ OTHER_PAGE = (
 
 @pytest.fixture(scope="module")
 def pages(spark):
-    rows = [(i, f"u{i}", usual_page(i), "x") for i in range(120)] + [(500, None, OTHER_PAGE, None), (501, "u", None, None), (None, "u", "", "y"), (502, "u", "<nav>Home</nav><p", None)]
+    rows = [(i, f"u{i}", usual_page(i), "x") for i in range(300)] + [(500, None, OTHER_PAGE, None), (501, "u", None, None), (None, "u", "", "y"), (502, "u", "<nav>Home</nav><p", None)]
     return spark.createDataFrame(rows, "page_id long, url string, html string, n_chars string")
 
 
 def test_extracts_the_article_alone(pages):
     got = {r.page_id: r for r in main_text.extract(pages, main_text.train(pages)).collect()}
-    assert len(got) == 124 and all(r.n_chars == len(r.text) for r in got.values())
-    right = sum(got[i].text == "\n\n".join([f"Title {i}", *SENTENCES[i % 30 : i % 30 + 5]]) for i in range(120))
-    assert right >= 118
+    assert len(got) == 304 and all(r.n_chars == len(r.text) for r in got.values())
+    right = sum(got[i].text == "\n\n".join([f"Title {i}", *SENTENCES[i % 30 : i % 30 + 5]]) for i in range(300))
+    assert right >= 297
     assert got[500].text == "A title\n\nFirst <b> paragraph of text, with words.\n\nSecond paragraph here."
     assert got[501].text == got[None].text == got[502].text == ""
 
