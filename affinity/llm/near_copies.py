@@ -55,7 +55,11 @@ class Similarity:
 
     def overlap(self, a: Column, b: Column) -> Column:
         """Common n-grams that sets of these sizes need."""
-        return F.ceil((a + b) * self.percent / (100 + self.percent) - 1e-9)
+        return F.ceil((a.cast("long") + b) * self.percent / (100 + self.percent) - 1e-9)
+
+    def reaches(self, size: Column, at: Column, partner: Column) -> Column:
+        """Whether the n-grams from place ``at`` on suffice for a set of size ``partner``."""
+        return (size.cast("long") + partner) * self.percent <= (size.cast("long") - at) * (100 + self.percent)
 
 
 def _sets(block: textcodes.Block, n: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +142,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
 def prefix_lists(docs: DataFrame, counts: np.ndarray, large: dict[int, object], similarity: Similarity) -> DataFrame:
     """Rows ``gram``, ``slice``, ``code``, ``size``, ``at`` for the prefix of each document's set.
 
+    ``slice`` is 0 if the list of the n-gram is whole, else the number of one of its parts.
     ``large`` names one document for each class that holds very many; the others
     of such a class give no rows.
     """
@@ -162,7 +167,7 @@ def prefix_lists(docs: DataFrame, counts: np.ndarray, large: dict[int, object],
                 yield pa.RecordBatch.from_pydict(
                     {
                         "gram": gram.view(np.int64),
-                        "slice": (code[row].view(np.uint64) % slices.astype(np.uint64)).astype(np.int32),
+                        "slice": np.where(slices > 1, code[row].view(np.uint64) % slices.astype(np.uint64) + np.uint64(1), np.uint64(0)).astype(np.int32),
                         "code": code[row],
                         "size": size[row].astype(np.int32),
                         "at": at.astype(np.int32),
@@ -172,16 +177,29 @@ def prefix_lists(docs: DataFrame, counts: np.ndarray, large: dict[int, object],
     return docs.mapInArrow(emit, "gram long, slice int, code long, size int, at int")
 
 
-def shared_lists(entries: DataFrame) -> DataFrame:
-    """The lists of n-grams that several classes have in their prefix, with a hub for each slice."""
+def shared_lists(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lists of n-grams that several classes have in their prefix, with a hub for each slice.
+
+    An entry so late in its set that it only serves smaller partners than the
+    list holds is left out: a similar pair also meets at an earlier n-gram.
+    """
     # One of two fixed orders picks each list's hub, so lists of one group mostly agree on it.
     rank = F.xxhash64("code", F.pmod("gram", F.lit(2)))
-    members = Window.partitionBy("gram", "slice").orderBy("rank", "code").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    late = ~similarity.reaches(F.col("size"), F.col("at"), F.col("size"))
+    whole = Window.partitionBy("gram", "slice").orderBy("late", "rank", "code").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The order is worked out after the shuffle, so that it isn't sent along.
-    led = entries.repartition("gram", "slice").withColumn("rank", rank).select(
-        "gram", "code", "size", "at", F.first(F.struct("code", "size", "at")).over(members).alias("hub"), F.last("code").over(members).alias("last"), "slice"
+    led = entries.repartition("gram", "slice").withColumns({"late": late, "rank": rank}).select(
+        "gram",
+        "code",
+        "size",
+        "at",
+        F.first(F.struct("code", "size", "at")).over(whole).alias("hub"),
+        F.last("code").over(whole).alias("last"),
+        F.min("size").over(whole).alias("least"),
+        "slice",
     )
-    return materialize(led.where("slice > 0 or hub.code <> last").select("gram", "code", "size", "at", "hub"))
+    useful = (F.col("hub.code") != F.col("last")) & similarity.reaches(F.col("size"), F.col("at"), F.col("least"))
+    return materialize(led.where((F.col("slice") > 0) | useful).select("gram", "code", "size", "at", "hub"))
 
 
 def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -200,7 +218,7 @@ def _possible(similarity: Similarity) -> Column:
 
     A similar pair passes at its first common n-gram, where nothing before is shared.
     """
-    x, y = F.col("x.size"), F.col("y.size")
+    x, y = F.col("x.size").cast("long"), F.col("y.size").cast("long")
     alike = F.least(x, y) * 100 >= F.greatest(x, y) * similarity.percent
     return alike & (F.least(x - F.col("x.at"), y - F.col("y.at")) >= similarity.overlap(x, y))
 
@@ -211,12 +229,31 @@ def _pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(possible.select(F.least("x.code", "y.code").alias("a"), F.greatest("x.code", "y.code").alias("b")).distinct())
 
 
-def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keeps the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
-    # Suffix filter: two sets share no more than the smaller count in every part of the n-gram space.
-    made = [classes.select(F.col("code").alias(end), F.col("size").alias(f"{end}_size"), F.col("parts").alias(f"{end}_parts"), F.col("speaker").alias(f"{end}_speaker")) for end in ("a", "b")]
-    shared = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    pairs = materialize(pairs.join(made[0], "a").join(made[1], "b").where(shared >= similarity.overlap(F.col("a_size"), F.col("b_size"))).select("a", "b", "a_speaker", "b_speaker"))
+def _alike(similarity: Similarity, a_size: Column, b_size: Column, a_parts: Column, b_parts: Column) -> Column:
+    """Suffix filter: two sets share no more than the smaller count in every part of the n-gram space."""
+    shared = F.aggregate(F.zip_with(a_parts, b_parts, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return shared >= similarity.overlap(a_size, b_size)
+
+
+def _alike_pairs(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that the make-up of their sets doesn't rule out, with the speakers of both classes."""
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(*(F.col(name).alias(f"{end}_{name}" if name != "code" else end) for name in ("code", "size", "parts", "speaker"))), end)
+    return materialize(pairs.where(_alike(similarity, *map(F.col, ("a_size", "b_size", "a_parts", "b_parts")))).select("a", "b", "a_speaker", "b_speaker"))
+
+
+def _remaining_pairs(lists: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs within the lists that lie in different components and pass every filter, with their speakers."""
+    lists = materialize(lists.join(classes.select("code", "parts", "speaker"), "code"))
+    x, y = (lists.select("gram", F.struct("code", "size", "at", "component", "parts", "speaker").alias(end)) for end in "xy")
+    apart = (F.col("x.code") < F.col("y.code")) & (F.col("x.component") != F.col("y.component")) & _possible(similarity)
+    alike = _alike(similarity, *map(F.col, ("x.size", "y.size", "x.parts", "y.parts")))
+    met = x.join(y, (x["gram"] == y["gram"]) & apart & alike)
+    return met.select(F.col("x.code").alias("a"), F.col("y.code").alias("b"), F.col("x.speaker").alias("a_speaker"), F.col("y.speaker").alias("b_speaker")).distinct()
+
+
+def verify(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keeps the pairs ``a``, ``b`` of classes whose whole sets, read from their speakers' texts, are similar enough."""
     wanted = pairs.select(F.col("a_speaker").alias("doc_id")).distinct().unionByName(pairs.select(F.col("b_speaker").alias("doc_id")).distinct())
     needed = bloom.with_hit(docs, F.col("doc_id"), bloom.of_keys(wanted, F.col("doc_id")), "needed").where("needed").select("text")
 
@@ -263,10 +300,10 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # At most a thousand classes can each hold a thousandth of the rows.
     large = classes.where(F.col("rows") > 100 + summary.count() / 1000).select("code", "speaker").collect()
 
-    lists = shared_lists(prefix_lists(docs, counts, {r.code: r.speaker for r in large}, similarity))
+    lists = shared_lists(prefix_lists(docs, counts, {r.code: r.speaker for r in large}, similarity), similarity)
     hub, member = F.col("hub"), F.struct("code", "size", "at")
     tried = _pairs(lists.select(hub.alias("x"), member.alias("y")), similarity)
-    links = verify(tried, docs, classes, similarity)
+    links = verify(_alike_pairs(tried, classes, similarity), docs, similarity)
     for number in range(HUB_ROUNDS + 1):
         lists = _open_lists(lists, connected(links))
         if not lists.take(1):
@@ -274,12 +311,12 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         if number < HUB_ROUNDS:
             hubs = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("code", F.lit(number)).alias("rank"), "code", "size", "at", "component")).alias("hub"))
             met = lists.join(hubs, "gram").where("component <> hub.component").select(F.struct("hub.code", "hub.size", "hub.at").alias("x"), member.alias("y"))
+            new = _pairs(met, similarity).join(tried, ["a", "b"], "left_anti")
+            tried = tried.unionByName(new)
+            pairs = _alike_pairs(new, classes, similarity)
         else:
-            x, y = (lists.select("gram", member.alias(end), F.col("component").alias(f"{end}_component")) for end in "xy")
-            met = x.join(y, (x["gram"] == y["gram"]) & (F.col("x.code") < F.col("y.code")) & (F.col("x_component") != F.col("y_component")) & _possible(similarity)).select("x", "y")
-        pairs = _pairs(met, similarity).join(tried, ["a", "b"], "left_anti")
-        links = materialize(links.unionByName(verify(pairs, docs, classes, similarity)))
-        tried = tried.unionByName(pairs)
+            pairs = materialize(_remaining_pairs(lists, classes, similarity).join(tried, ["a", "b"], "left_anti"))
+        links = materialize(links.unionByName(verify(pairs, docs, similarity)))
 
     groups = classes.join(connected(links).withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
     first = groups.groupBy("component").agg(F.min("speaker").alias("component_id"))
