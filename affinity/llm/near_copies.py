@@ -36,6 +36,8 @@ COUNTERS = 1 << 20
 SLICES = 64
 # Parts of the n-gram space in which two sets' sizes are compared.
 PARTS = 64
+# Columns of 64 bits that hold whether a set has an odd number of n-grams in each of 256 parts.
+MARKS = ("mark_0", "mark_1", "mark_2", "mark_3")
 # A list of more rows than this is paired in slices, each with a hub of its own.
 LIST_ROWS = 100_000
 # Further rounds that try one hub for each list before all remaining pairs are tried.
@@ -81,6 +83,13 @@ def _class_codes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return textcodes.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _marks(grams: np.ndarray, row: np.ndarray, rows: int) -> dict[str, np.ndarray]:
+    part = (grams >> np.uint64(50)).astype(np.int64) % (64 * len(MARKS))
+    odd = np.bincount(row * 64 * len(MARKS) + part, minlength=rows * 64 * len(MARKS)) % 2
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, len(MARKS))
+    return {name: words[:, i] for i, name in enumerate(MARKS)}
+
+
 def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
     """Size, class and make-up of each document's set, and the table of n-gram counts."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -101,6 +110,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
                         "size": np.diff(bounds),
                         "code": _class_codes(grams, bounds),
                         "parts": pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * PARTS, pa.int32()), pa.array(parts.astype(np.int32))),
+                        **_marks(grams, row, len(block)),
                         "slice": pa.nulls(len(block), pa.int32()),
                         "counts": pa.nulls(len(block), pa.binary()),
                     }
@@ -112,6 +122,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
                 "size": pa.nulls(SLICES, pa.int64()),
                 "code": pa.nulls(SLICES, pa.int64()),
                 "parts": pa.nulls(SLICES, pa.list_(pa.int32())),
+                **{name: pa.nulls(SLICES, pa.int64()) for name in MARKS},
                 "slice": pa.array(range(SLICES), pa.int32()),
                 "counts": pa.array(slices, pa.binary()),
             }
@@ -120,7 +131,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
     from pyspark.sql.pandas.types import to_arrow_type
 
     out_types = {"doc_id": to_arrow_type(docs.schema["doc_id"].dataType)}
-    schema = f"doc_id {id_type}, size long, code long, parts array<int>, slice int, counts binary"
+    schema = f"doc_id {id_type}, size long, code long, parts array<int>, {' long, '.join(MARKS)} long, slice int, counts binary"
     both = materialize(docs.mapInArrow(summarise_batches, schema), compression="zstd")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +147,7 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
     slices = both.where("slice is not null").select("slice", "counts").repartition("slice")
     for number, total in slices.mapInArrow(add_up, "slice int, counts binary").collect():  # COUNTERS numbers in all
         counts[number] = np.frombuffer(total, np.int64)
-    return both.where("slice is null").select("doc_id", "size", "code", "parts"), counts.ravel()
+    return both.where("slice is null").select("doc_id", "size", "code", "parts", *MARKS), counts.ravel()
 
 
 def prefix_lists(docs: DataFrame, counts: np.ndarray, large: dict[int, object], similarity: Similarity) -> DataFrame:
@@ -229,27 +240,30 @@ def _pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(possible.select(F.least("x.code", "y.code").alias("a"), F.greatest("x.code", "y.code").alias("b")).distinct())
 
 
-def _alike(similarity: Similarity, a_size: Column, b_size: Column, a_parts: Column, b_parts: Column) -> Column:
-    """Suffix filter: two sets share no more than the smaller count in every part of the n-gram space."""
-    shared = F.aggregate(F.zip_with(a_parts, b_parts, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return shared >= similarity.overlap(a_size, b_size)
-
-
 def _alike_pairs(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that the make-up of their sets doesn't rule out, with the speakers of both classes."""
+    """The pairs that pass the suffix filter, with the speakers of both classes.
+
+    Two sets share no more than the smaller count in every part of the n-gram space.
+    """
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select(*(F.col(name).alias(f"{end}_{name}" if name != "code" else end) for name in ("code", "size", "parts", "speaker"))), end)
-    return materialize(pairs.where(_alike(similarity, *map(F.col, ("a_size", "b_size", "a_parts", "b_parts")))).select("a", "b", "a_speaker", "b_speaker"))
+        pairs = pairs.join(classes.select(F.col("code").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in ("size", "parts", "speaker"))), end)
+    shared = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return materialize(pairs.where(shared >= similarity.overlap(F.col("a_size"), F.col("b_size"))).select("a", "b", "a_speaker", "b_speaker"))
 
 
-def _remaining_pairs(lists: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs within the lists that lie in different components and pass every filter, with their speakers."""
-    lists = materialize(lists.join(classes.select("code", "parts", "speaker"), "code"))
-    x, y = (lists.select("gram", F.struct("code", "size", "at", "component", "parts", "speaker").alias(end)) for end in "xy")
-    apart = (F.col("x.code") < F.col("y.code")) & (F.col("x.component") != F.col("y.component")) & _possible(similarity)
-    alike = _alike(similarity, *map(F.col, ("x.size", "y.size", "x.parts", "y.parts")))
-    met = x.join(y, (x["gram"] == y["gram"]) & apart & alike)
-    return met.select(F.col("x.code").alias("a"), F.col("y.code").alias("b"), F.col("x.speaker").alias("a_speaker"), F.col("y.speaker").alias("b_speaker")).distinct()
+def _apart(lists: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members x and y of one list that lie in different components and may be similar.
+
+    Each part of the n-gram space in which one set has an odd number of n-grams and
+    the other an even one holds at least one n-gram that they don't share.
+    """
+    lists = materialize(lists.join(classes.select("code", *MARKS), "code"))
+    x, y = (lists.select("gram", F.struct("code", "size", "at", "component", *MARKS).alias(end)) for end in "xy")
+    differ = sum((F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in MARKS), F.lit(0))
+    sizes = F.col("x.size").cast("long") + F.col("y.size")
+    alike = differ <= sizes - 2 * similarity.overlap(F.col("x.size"), F.col("y.size"))
+    apart = (F.col("x.code") < F.col("y.code")) & (F.col("x.component") != F.col("y.component"))
+    return x.join(y, (x["gram"] == y["gram"]) & apart & _possible(similarity) & alike).select("x", "y")
 
 
 def verify(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -295,7 +309,7 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     summary, counts = summarise(docs, similarity.n)
     classes = materialize(
-        summary.where("size > 0").groupBy("code").agg(F.min("size").alias("size"), F.min("parts").alias("parts"), F.min("doc_id").alias("speaker"), F.count("*").alias("rows"))
+        summary.where("size > 0").groupBy("code").agg(F.min("size").alias("size"), F.min("parts").alias("parts"), *(F.min(name).alias(name) for name in MARKS), F.min("doc_id").alias("speaker"), F.count("*").alias("rows"))
     )
     # At most a thousand classes can each hold a thousandth of the rows.
     large = classes.where(F.col("rows") > 100 + summary.count() / 1000).select("code", "speaker").collect()
@@ -311,11 +325,11 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         if number < HUB_ROUNDS:
             hubs = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("code", F.lit(number)).alias("rank"), "code", "size", "at", "component")).alias("hub"))
             met = lists.join(hubs, "gram").where("component <> hub.component").select(F.struct("hub.code", "hub.size", "hub.at").alias("x"), member.alias("y"))
-            new = _pairs(met, similarity).join(tried, ["a", "b"], "left_anti")
-            tried = tried.unionByName(new)
-            pairs = _alike_pairs(new, classes, similarity)
         else:
-            pairs = materialize(_remaining_pairs(lists, classes, similarity).join(tried, ["a", "b"], "left_anti"))
+            met = _apart(lists, classes, similarity)
+        new = _pairs(met, similarity).join(tried, ["a", "b"], "left_anti")
+        tried = tried.unionByName(new)
+        pairs = _alike_pairs(new, classes, similarity)
         links = materialize(links.unionByName(verify(pairs, docs, similarity)))
 
     groups = classes.join(connected(links).withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
