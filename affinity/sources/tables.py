@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEWS = T.StructType(
@@ -90,3 +91,17 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review feed as a streaming source over its file or its folder of part files."""
     return spark.readStream.schema(REVIEW_FEED).parquet(f"{data_dir}/review_feed.parquet*")
+
+
+def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of the table ``name`` from JSON Lines: one object on each line of a file or a folder of files.
+
+    Keys that the table lacks are ignored and missing ones are null.  A line that
+    isn't a JSON object gives a row of nulls, which is no valid review.
+    """
+    return spark.read.schema(SCHEMAS[name]).json(path)
+
+
+def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
+    """Stop words from text files with one word on each line."""
+    return spark.read.text(path).select(F.col("value").alias("word"))
