@@ -185,11 +185,9 @@ def train_item_model(spark: SparkSession, reviews: DataFrame, path: str) -> Data
     return io.read_similarity_model(spark, path, "item")
 
 
-def train_user_model(spark: SparkSession, reviews: DataFrame, path: str, method: str = "exact") -> DataFrame:
-    """Train the user-user model (``exact`` or ``lsh``), write it to ``path`` and load it back."""
-    ratings = va.valid_ratings(reviews)
-    edges = sim.user_cf_train_exact(ratings) if method == "exact" else sim.user_cf_train_lsh(ratings)
-    io.write_similarity_model(edges, path)
+def train_user_model(spark: SparkSession, reviews: DataFrame, path: str) -> DataFrame:
+    """Train the user-user model on raw ``reviews``, write it to ``path`` and load it back."""
+    io.write_similarity_model(sim.user_cf_train_exact(va.valid_ratings(reviews)), path)
     return io.read_similarity_model(spark, path, "user")
 
 
@@ -200,20 +198,15 @@ def item_cf_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_cf_train_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _out(spark, "user_cf_exact", data_dir, "model")
-    return train_user_model(spark, src.read_reviews(spark, data_dir), path, "exact")
-
-
-def user_cf_train_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _out(spark, "user_cf_lsh", data_dir, "model")
-    return train_user_model(spark, src.read_reviews(spark, data_dir), path, "lsh")
+    return train_user_model(spark, src.read_reviews(spark, data_dir), path)
 
 
 def _item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_cf_train(spark, data_dir)
 
 
-def _user_model(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
-    return user_cf_train_exact(spark, data_dir) if method == "exact" else user_cf_train_lsh(spark, data_dir)
+def _user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_cf_train_exact(spark, data_dir)
 
 
 def item_neighbors_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,8 +284,7 @@ def _heldout_scores(spark: SparkSession, data_dir: str, method: str) -> DataFram
     ratings = _ratings(spark, data_dir)
     if method == "item":
         return cf.item_cf_scores(pairs, ratings, _item_model(spark, data_dir))
-    model = _user_model(spark, data_dir, "lsh" if method == "user_lsh" else "exact")
-    return cf.user_cf_scores(pairs, ratings, model)
+    return cf.user_cf_scores(pairs, ratings, _user_model(spark, data_dir))
 
 
 def item_cf_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,12 +308,6 @@ def user_cf_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.error_metrics(user_cf_prediction_errors(spark, data_dir))
 
 
-def user_cf_lsh_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out metrics of user-based predictions made with the banded user model."""
-    errors = ev.prediction_errors(src.read_heldout(spark, data_dir), _heldout_scores(spark, data_dir, "user_lsh"))
-    return ev.error_metrics(errors)
-
-
 def _global_mean(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.avg("stars").alias("mean_stars"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from affinity.operators.interactions import dedupe_last, filter_min_support
 from affinity.operators.minhash import (
-    bands_collide,
     lsh_buckets,
     lsh_candidates,
     minhash_signatures,
@@ -159,33 +158,3 @@ def user_lsh_candidates(
     return lsh_candidates(buckets, "user_id").select(
         F.col("id1").alias("u1"), F.col("id2").alias("u2"), "n_bands"
     )
-
-
-def user_cf_train_lsh(
-    ratings: DataFrame,
-    min_common: int = 3,
-    min_jaccard: float = 0.01,
-    num_hashes: int = 70,
-    bands: int = 70,
-    seed: int = 42,
-) -> DataFrame:
-    """User-user model restricted to pairs that collide in a MinHash band.
-
-    A pair is kept when it shares a band of the business-set signatures (the
-    LSH candidate condition), shares ``min_common`` businesses, reaches
-    ``min_jaccard`` and has positive Pearson.  The band test is applied to the
-    pairs of the overlap join, which are few, rather than by listing every
-    pair of each bucket: the raters of a very popular business share its
-    minimum hash, and their bucket pairs would grow quadratically.
-    """
-    pairs = user_pair_stats(ratings, min_common)
-    ok, sim = positive_pearson(pairs)
-    keep = ok & (jaccard(F.col("n"), F.col("size1"), F.col("size2")) >= F.lit(min_jaccard))
-    edges = pairs.filter(keep).select("id1", "id2", sim.alias("sim"))
-    sigs = user_signatures(ratings, min_common, num_hashes, seed)
-    g1 = sigs.select(F.col("user_id").alias("id1"), F.col("signature").alias("sig1"))
-    g2 = sigs.select(F.col("user_id").alias("id2"), F.col("signature").alias("sig2"))
-    collide = bands_collide(F.col("sig1"), F.col("sig2"), num_hashes, bands)
-    return edges.join(g1, "id1").join(g2, "id2").filter(collide).select(
-        F.col("id1").alias("u1"), F.col("id2").alias("u2"), "sim"
-    )

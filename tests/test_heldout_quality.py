@@ -33,16 +33,3 @@ def test_learned_predictor_covers_every_request_and_beats_the_mean(spark, sf001)
     assert n == n_pred > 0
     baseline = jobs.global_mean_rmse(spark, sf001).first()["rmse"]
     assert rmse <= 0.97 * baseline
-
-
-def test_banded_user_model_rmse_is_reported_on_all_heldout_rows(spark, sf001):
-    out = jobs.user_cf_lsh_holdout_rmse(spark, sf001).first()
-    n_truth = src.read_heldout(spark, sf001).count()
-    assert out["n"] == n_truth
-    assert out["n_matched"] <= out["n"]
-    assert out["rmse"] is not None and math.isfinite(out["rmse"])
-    exact = jobs.user_cf_holdout_metrics(spark, sf001).first()
-    # Both models predict the pairs of known users and businesses (the user's
-    # mean stands in when no neighbour is found); the banded model only has
-    # fewer edges to draw on, never more pairs to predict.
-    assert out["n_matched"] <= exact["n_matched"]

@@ -41,11 +41,3 @@ def test_learned_predictor_scores_every_request_on_odd_rows(spark, odd):
     for r in rows:
         per_pair.setdefault((r["user_id"], r["business_id"]), set()).add(r["stars"])
     assert all(len(v) == 1 for v in per_pair.values())
-
-
-def test_banded_user_model_is_part_of_exact_model_on_odd_rows(spark, odd):
-    exact = {(r["u1"], r["u2"]): r["sim"] for r in jobs.user_cf_train_exact(spark, odd).collect()}
-    banded = [(r["u1"], r["u2"], r["sim"]) for r in jobs.user_cf_train_lsh(spark, odd).collect()]
-    assert len({(a, b) for a, b, _ in banded}) == len(banded)
-    assert all((a, b) in exact and abs(exact[(a, b)] - s) < 1e-12 for a, b, s in banded)
-    assert len(banded) >= 0.45 * len(exact)

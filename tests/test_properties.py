@@ -74,16 +74,6 @@ def test_lsh_is_subset_of_exact_with_exact_values(spark, sf0001):
     assert all(0.05 <= v <= 1.0 for v in exact.values())
 
 
-def test_user_lsh_model_is_subset_of_exact(spark, sf0001):
-    from affinity import jobs
-
-    ratings = jobs._ratings(spark, sf0001)
-    exact = {(r["u1"], r["u2"]): r["sim"] for r in sim.user_cf_train_exact(ratings).collect()}
-    lsh = {(r["u1"], r["u2"]): r["sim"] for r in sim.user_cf_train_lsh(ratings).collect()}
-    assert set(lsh) <= set(exact)
-    assert len(lsh) >= 0.45 * len(exact)
-
-
 def test_index_ids_dense_and_stable(spark):
     ids = [f"id{i}" for i in range(300)] + ["ID1", " id1", "id1"]
     df = spark.createDataFrame([(i,) for i in ids], "business_id string")
