@@ -2,25 +2,28 @@
 
 A Feistel permutation of the sequence numbers gives each sequence its slot in the
 training order without sorting by random numbers or keeping a list.  Shards are
-ranges of slots, written in order; every record has the same length, so a reader
-can resume at any slot.
+ranges of slots, each a plain file of records in slot order; every record has the
+same length, so a reader can resume at any slot by its place in the file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import packing, textcodes
+from affinity.session import work_dir
 
 ROUNDS = 6
 SHARD_SEQUENCES = 1024
 
 
-def permute(values: np.ndarray, size: int, key: int) -> np.ndarray:
-    """A keyed permutation of 0 .. size - 1.
+def permute(values: np.ndarray, size: int, key: int, inverse: bool = False) -> np.ndarray:
+    """A keyed permutation of 0 .. size - 1, or its inverse.
 
     The rounds permute the next power of four; a result beyond the range is put
     through them again until it falls inside (cycle-walking).
@@ -31,9 +34,12 @@ def permute(values: np.ndarray, size: int, key: int) -> np.ndarray:
     walking = np.arange(len(out))
     while len(walking):
         left, right = out[walking] >> half, out[walking] & low
-        for number in range(ROUNDS):
+        for number in reversed(range(ROUNDS)) if inverse else range(ROUNDS):
             seed = textcodes.mix(np.full(1, key * ROUNDS + number + 1, dtype=np.uint64))
-            left, right = right, left ^ (textcodes.mix(right + seed) & low)
+            if inverse:
+                left, right = right ^ (textcodes.mix(left + seed) & low), left
+            else:
+                left, right = right, left ^ (textcodes.mix(right + seed) & low)
         out[walking] = (left << half) | right
         walking = walking[out[walking] >= size]
     return out.astype(np.int64)
@@ -48,7 +54,14 @@ def training_order(docs: DataFrame, tokenizer_json: str, key: int, capacity: int
     of shards and are sorted by slot.  An empty table has no sequence.
     """
     runs = packing.token_runs(docs, tokenizer_json, end_id)
-    tokens = runs.agg(F.sum("length")).first()[0] or 0
+    return _ordered(runs, _tokens(runs), key, capacity, pad_id)
+
+
+def _tokens(runs: DataFrame) -> int:
+    return runs.agg(F.sum("length")).first()[0] or 0
+
+
+def _ordered(runs: DataFrame, tokens: int, key: int, capacity: int, pad_id: int) -> DataFrame:
     sequences = -(-tokens // capacity)
 
     @F.pandas_udf("long")
@@ -77,10 +90,53 @@ def training_order(docs: DataFrame, tokenizer_json: str, key: int, capacity: int
 
 
 def write(ordered: DataFrame, folder: str) -> None:
-    """Writes one folder for each shard, its records in slot order."""
-    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    """Writes one file for each shard: its records in slot order with nothing between them.
+
+    The last byte of a record is the highest one of an id below 2^24, so it's always
+    zero and serves as the line end of Spark's text files.  Each shard must lie in one
+    partition, as ``training_order`` leaves them.
+    """
+    size = F.octet_length("record")
+    fits = F.substring("record", size, F.lit(1)) == F.lit(b"\0")
+    line = F.when(fits, F.substring("record", F.lit(1), size - 1).cast("string")).otherwise(F.raise_error(F.lit("a token id is 2^24 or more")).cast("string"))
+    # Sorted by the folders' columns first, or the writer would sort anew and lose the order of slots.
+    lines = ordered.withColumn("record_bytes", size).sortWithinPartitions("record_bytes", "shard", "slot").select("record_bytes", "shard", line.alias("value"))
+    lines.write.partitionBy("record_bytes", "shard").option("lineSep", "\0").option("maxRecordsPerFile", 0).option("compression", "none").text(folder)
 
 
 def read_from(spark: SparkSession, folder: str, slot: int) -> DataFrame:
-    """The records from ``slot`` on; earlier shards are not opened."""
-    return spark.read.parquet(folder).where((F.col("shard") >= slot // SHARD_SEQUENCES) & (F.col("slot") >= slot))
+    """``slot``, ``shard``, ``byte_offset`` and ``record`` from ``slot`` on, in order within each shard; earlier shards are not opened."""
+    files = spark.read.format("binaryFile").load(folder).where(F.col("shard") >= slot // SHARD_SEQUENCES)
+    size = F.col("record_bytes")
+    first = F.when(F.col("shard") == slot // SHARD_SEQUENCES, slot % SHARD_SEQUENCES).otherwise(0)
+    places = F.filter(F.sequence(F.lit(0), (F.octet_length("content") / size).cast("int") - 1), lambda i: i >= first)
+    cut = lambda content: F.transform(places, lambda i: F.struct(i.cast("long").alias("place"), F.substring(content, i * size + 1, size).alias("record")))
+    # As an array's element the file's content is handed on, not copied for every record.
+    records = F.transform(F.array("content"), cut)[0]
+    rows = files.select(F.col("shard").cast("long").alias("number"), size, F.explode(records).alias("found"))
+    return rows.select(
+        (F.col("number") * SHARD_SEQUENCES + F.col("found.place")).alias("slot"),
+        F.col("number").alias("shard"),
+        (F.col("found.place") * size).alias("byte_offset"),
+        "found.record",
+    )
+
+
+def stored_training_order(docs: DataFrame, tokenizer_json: str, key: int, capacity: int = 2048, end_id: int = 1, pad_id: int = 0) -> DataFrame:
+    """Writes the shards to a new folder under the work folder and reads them back; columns as in ``training_order``."""
+    spark = docs.sparkSession
+    runs = packing.token_runs(docs, tokenizer_json, end_id)
+    tokens = _tokens(runs)
+    ordered = _ordered(runs, tokens, key, capacity, pad_id)
+    if not tokens:
+        return ordered
+    folder = f"{work_dir(spark)}/shards/{uuid.uuid4().hex}"
+    write(ordered, folder)
+
+    @F.pandas_udf("long")
+    def sequence(slot: pd.Series) -> pd.Series:
+        return pd.Series(permute(slot.to_numpy(), -(-tokens // capacity), key, inverse=True))
+
+    # Only the last sequence can be shorter.
+    n_tokens = F.least(F.lit(capacity).cast("long"), F.lit(tokens) - F.col("sequence_id") * capacity)
+    return read_from(spark, folder, 0).withColumn("sequence_id", sequence("slot")).withColumn("n_tokens", n_tokens).select(ordered.columns)

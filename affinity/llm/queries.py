@@ -60,8 +60,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token records of all documents in a shuffled order that a key fixes."""
-    return ordering.training_order(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), key=20240229)
+    """Token records of all documents in a shuffled order that a key fixes, read from the shards that it writes."""
+    return ordering.stored_training_order(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), key=20240229)
 
 
 def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
