@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontamination, main_text, near_copies, ordering, packing, pseudonyms, quality, repeats, sharding, toxicity, training
+from affinity.llm import decontamination, languages, main_text, near_copies, ordering, packing, pseudonyms, quality, repeats, sharding, toxicity, training
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight equal shards of the documents, and each document's shard among nine."""
     dealt = sharding.deal(_table(spark, data_dir, "documents"), [1.0] * 8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of those whose language is given."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = languages.train(docs, ~held_out)
+    found = languages.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score", "ambiguous")
