@@ -177,7 +177,9 @@ def prove(rows: DataFrame, group: Column | str, key: Column | str, leaf: Column
     """
     group, key, leaf, changed = (F.col(c) if isinstance(c, str) else c for c in (group, key, leaf, changed))
     tree = F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit(""))
-    leaves = _placed(rows.select(tree.alias("tree"), key.alias("key"), leaf.alias("digest"), changed.alias("changed")), "key", "digest")
+    # Stored first, as sorting into ranges reads its input twice, and only the digests are needed of a row.
+    digests = materialize(rows.select(tree.alias("tree"), key.alias("key"), leaf.alias("digest"), changed.alias("changed")))
+    leaves = _placed(digests, "key", "digest")
     blocks = materialize(_block_roots(leaves))
     within = materialize(_paths(blocks))
     # The groups' roots are the leaves of one more tree.
