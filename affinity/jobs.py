@@ -3,14 +3,15 @@
 Each job takes a ``SparkSession`` and the folder holding ``reviews.parquet``,
 ``score_requests.parquet``, ``heldout_ratings.parquet``, ``stop_words.parquet``
 and ``review_feed.parquet``, and returns a lazy DataFrame.  Jobs that publish
-a model or predictions write them as JSON Lines under the session's work
-folder (see :mod:`affinity.session`) and continue from the written copy, so
-what is returned is what a later job would load.
+a model or predictions write them as JSON Lines to a folder of the job under the
+session's work folder (see :mod:`affinity.session`), where they replace those of the last run, and
+continue from the written copy.  Prediction jobs load the stored model, and
+train one only if there is none of the present review files.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from affinity.plans import collaborative as cf
 from affinity.plans import content as ct
 from affinity.plans import io
 from affinity.plans import similarity as sim
-from affinity.session import job_dir
+from affinity.plans import recommend as rc
+from affinity.session import job_dir, materialize
 from affinity.sources import tables as src
+from affinity.sources import versioned
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +45,22 @@ def _review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return va.valid_ratings(src.read_reviews(spark, data_dir), ("review_id", "user_id", "business_id"))
 
 
-def _out(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
-    """A fresh folder for one result, so that a later run never breaks an earlier one."""
-    return f"{job_dir(spark, job, data_dir)}/{name}-{uuid.uuid4().hex}"
+def _replace(spark: SparkSession, job: str, data_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Has ``write`` replace the result ``name`` of a job; returns its folder."""
+    return versioned.publish_with(spark, f"{job_dir(spark, job, data_dir)}/{name}", write)
+
+
+def _stored_model(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], train: Callable[[str], None]) -> str:
+    """Folder of the stored model ``name``; ``train`` writes it if there is none of the present files."""
+    root = f"{job_dir(spark, 'models', data_dir)}/{name}"
+    state = src.files_state(spark, *[src.table_path(data_dir, table) for table in tables])
+    return versioned.current_path(spark, root, state) or versioned.publish_with(spark, root, train, state)
+
+
+def _store_model(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], train: Callable[[str], None]) -> str:
+    """Has ``train`` write a new model ``name`` in place of the stored one; returns its folder."""
+    state = src.files_state(spark, *[src.table_path(data_dir, table) for table in tables])
+    return versioned.publish_with(spark, f"{job_dir(spark, 'models', data_dir)}/{name}", train, state)
 
 
 # ---------------------------------------------------------------- validation
@@ -52,11 +68,8 @@ def _out(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current valid version of each review; written as the clean table, with its quarantine."""
     reviews = src.read_reviews(spark, data_dir)
-    clean_path = _out(spark, "clean_reviews", data_dir, "clean")
-    va.clean_reviews(reviews).write.mode("overwrite").parquet(clean_path)
-    va.rejected_reviews(reviews).write.mode("overwrite").parquet(
-        _out(spark, "clean_reviews", data_dir, "rejected")
-    )
+    clean_path = _replace(spark, "clean_reviews", data_dir, "clean", va.clean_reviews(reviews).write.parquet)
+    _replace(spark, "clean_reviews", data_dir, "rejected", va.rejected_reviews(reviews).write.parquet)
     return spark.read.schema(src.REVIEWS).parquet(clean_path)
 
 
@@ -146,15 +159,15 @@ def user_lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business pairs with reviewer Jaccard ≥ 0.05; the edges are written to a folder."""
-    path = _out(spark, "similar_businesses_exact", data_dir, "edges")
-    io.write_similarity_model(sim.similar_businesses_exact(_ratings(spark, data_dir)), path)
+    edges = sim.similar_businesses_exact(_ratings(spark, data_dir))
+    path = _replace(spark, "similar_businesses_exact", data_dir, "edges", lambda path: io.write_similarity_model(edges, path))
     return io.read_json(spark, path, io.ITEM_MODEL)
 
 
 def similar_businesses_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash/LSH similar businesses, confirmed exactly; the edges are written to a folder."""
-    path = _out(spark, "similar_businesses_lsh", data_dir, "edges")
-    io.write_similarity_model(sim.similar_businesses_lsh(_ratings(spark, data_dir)), path)
+    edges = sim.similar_businesses_lsh(_ratings(spark, data_dir))
+    path = _replace(spark, "similar_businesses_lsh", data_dir, "edges", lambda path: io.write_similarity_model(edges, path))
     return io.read_json(spark, path, io.ITEM_MODEL)
 
 
@@ -165,6 +178,13 @@ def business_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_lsh_recall_by_bands(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (1, 2, 3, 5)) -> DataFrame:
+    """How many of the similar businesses the banded search finds with bands of each width."""
+    entries = materialize(sim.business_entries(_ratings(spark, data_dir)))
+    signatures = sim.business_signatures(entries)
+    return sim.recall_by_band_width(sim.similar_businesses_exact(entries), signatures, widths)
+
+
 def co_rated_business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.co_rated_business_pairs(_ratings(spark, data_dir))
 
@@ -179,34 +199,40 @@ def user_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collaborative filtering
 
-def train_item_model(spark: SparkSession, reviews: DataFrame, path: str) -> DataFrame:
-    """Train the item-item model on raw ``reviews``, write it to ``path`` and load it back."""
-    io.write_similarity_model(sim.item_cf_train(va.valid_ratings(reviews)), path)
-    return io.read_similarity_model(spark, path, "item")
+def write_item_model(ratings: DataFrame, path: str) -> None:
+    io.write_similarity_model(sim.item_cf_train(ratings), path)
 
 
-def train_user_model(spark: SparkSession, reviews: DataFrame, path: str) -> DataFrame:
-    """Train the user-user model on raw ``reviews``, write it to ``path`` and load it back."""
-    io.write_similarity_model(sim.user_cf_train_exact(va.valid_ratings(reviews)), path)
-    return io.read_similarity_model(spark, path, "user")
+def write_user_model(ratings: DataFrame, path: str) -> None:
+    io.write_similarity_model(sim.user_cf_train_exact(ratings), path)
 
 
 def item_cf_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _out(spark, "item_cf", data_dir, "model")
-    return train_item_model(spark, src.read_reviews(spark, data_dir), path)
+    """Trains the item-item model and stores it where prediction jobs find it."""
+    path = _store_model(spark, data_dir, "item", ("reviews",), lambda path: write_item_model(_ratings(spark, data_dir), path))
+    return io.read_similarity_model(spark, path, "item")
 
 
 def user_cf_train_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _out(spark, "user_cf_exact", data_dir, "model")
-    return train_user_model(spark, src.read_reviews(spark, data_dir), path)
+    """Trains the user-user model and stores it where prediction jobs find it."""
+    path = _store_model(spark, data_dir, "user", ("reviews",), lambda path: write_user_model(_ratings(spark, data_dir), path))
+    return io.read_similarity_model(spark, path, "user")
+
+
+def item_model_path(spark: SparkSession, data_dir: str) -> str:
+    return _stored_model(spark, data_dir, "item", ("reviews",), lambda path: write_item_model(_ratings(spark, data_dir), path))
+
+
+def user_model_path(spark: SparkSession, data_dir: str) -> str:
+    return _stored_model(spark, data_dir, "user", ("reviews",), lambda path: write_user_model(_ratings(spark, data_dir), path))
 
 
 def _item_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_train(spark, data_dir)
+    return io.read_similarity_model(spark, item_model_path(spark, data_dir), "item")
 
 
 def _user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_cf_train_exact(spark, data_dir)
+    return io.read_similarity_model(spark, user_model_path(spark, data_dir), "user")
 
 
 def item_neighbors_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +248,7 @@ def user_neighbors_for_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _publish_predictions(spark: SparkSession, job: str, data_dir: str, scores: DataFrame) -> DataFrame:
-    path = _out(spark, job, data_dir, "predictions")
-    io.write_predictions(scores, path)
+    path = _replace(spark, job, data_dir, "predictions", lambda path: io.write_predictions(scores, path))
     return io.read_predictions(spark, path)
 
 
@@ -235,6 +260,14 @@ def item_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.attach_requests(requests, published)
 
 
+def item_cf_predict_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``item_cf_predict``, but where a user rated a business again, only the latest rating counts."""
+    requests = src.read_requests(spark, data_dir)
+    history = ia.dedupe_last(_ratings(spark, data_dir))
+    scores = cf.item_cf_scores(cf.distinct_pairs(requests), history, _item_model(spark, data_dir))
+    return cf.attach_requests(requests, _publish_predictions(spark, "item_cf_predict_by_recency", data_dir, scores))
+
+
 def user_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based predictions for every request row; the pair predictions are written."""
     requests = src.read_requests(spark, data_dir)
@@ -243,14 +276,51 @@ def user_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.attach_requests(requests, published)
 
 
+def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten businesses for every user that they have not rated, best predictions first; the lists are written."""
+    history = materialize(ia.dedupe_mean(_ratings(spark, data_dir)))
+    lists = rc.recommend_items(history, _item_model(spark, data_dir))
+    path = _replace(spark, "recommend_businesses", data_dir, "lists", lists.write.json)
+    return io.read_json(spark, path, io.RECOMMENDATIONS)
+
+
+def score_requests(
+    requests: DataFrame, ratings: DataFrame, item_model: str, user_model: str, content_model: str
+) -> DataFrame:
+    """Every request with what three stored models say of it; nothing is trained.
+
+    ``ratings`` are the valid reviews as of today, from which the predictions take all
+    ratings and means; the models' folders give the edges and the word profiles.
+    Stars are null where a model has no prediction, ``sim`` is 0 without a profile.
+    """
+    spark = requests.sparkSession
+    pairs = cf.distinct_pairs(requests)
+    item = cf.item_cf_scores(pairs, ratings, io.read_similarity_model(spark, item_model, "item"))
+    user = cf.user_cf_scores(pairs, ratings, io.read_similarity_model(spark, user_model, "user"))
+    content = ct.profile_cosine(requests, *io.read_content_model(spark, content_model))
+    key = ["user_id", "business_id"]
+    return (
+        content.join(item.withColumnRenamed("stars", "item_stars"), key, "left")
+        .join(user.withColumnRenamed("stars", "user_stars"), key, "left")
+        .select("request_id", *key, "item_stars", "user_stars", "sim")
+    )
+
+
+def score_requests_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all requests with the stored models of the review table and the ratings after the feed."""
+    models = [path(spark, data_dir) for path in (item_model_path, user_model_path, content_model_path)]
+    ratings = materialize(merge_feed_into_reviews(spark, data_dir).select("review_id", "user_id", "business_id", "stars"))
+    scores = score_requests(src.read_requests(spark, data_dir), ratings, *models)
+    path = _replace(spark, "score_requests_stored_models", data_dir, "predictions", scores.write.json)
+    return io.read_json(spark, path, io.REQUEST_SCORES)
+
+
 def cf_train(spark: SparkSession, data_dir: str, cf_type: str = "item_based") -> DataFrame:
     """Train the model named by ``cf_type``: ``'item_based'`` exactly, anything else user-based."""
     if cf_type == "item_based":
-        model = _out(spark, "cf_train_entry", data_dir, "item_model")
-        edges = train_item_model(spark, src.read_reviews(spark, data_dir), model)
+        edges = item_cf_train(spark, data_dir)
         return edges.select(F.lit("item").alias("kind"), F.col("b1").alias("id1"), F.col("b2").alias("id2"), "sim")
-    model = _out(spark, "cf_train_entry", data_dir, "user_model")
-    edges = train_user_model(spark, src.read_reviews(spark, data_dir), model)
+    edges = user_cf_train_exact(spark, data_dir)
     return edges.select(F.lit("user").alias("kind"), F.col("u1").alias("id1"), F.col("u2").alias("id2"), "sim")
 
 
@@ -356,6 +426,12 @@ def cf_rmse_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommendation_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out businesses the recommendation lists name, against lists of the most reviewed ones."""
+    history = materialize(ia.dedupe_mean(_ratings(spark, data_dir)))
+    return rc.compare_recommendations(history, _item_model(spark, data_dir), src.read_heldout(spark, data_dir))
+
+
 # ---------------------------------------------------------------- text and content
 
 def tokenize_reviews_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,35 +476,63 @@ def user_word_profiles_600(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.user_word_profiles(_review_ids(spark, data_dir), business_word_profiles(spark, data_dir), 600)
 
 
-def train_content_model(
-    spark: SparkSession, data_dir: str, path: str, mode: str = "split"
-) -> tuple[DataFrame, DataFrame]:
-    """Build the content model with tokenizer ``mode``, write it as one tagged folder and load it back."""
-    business, users = ct.content_model(
-        _text_reviews(spark, data_dir),
-        src.read_stop_words(spark, data_dir),
-        mode=mode,
-        ratings=_review_ids(spark, data_dir),
-    )
+def write_content_model(reviews: DataFrame, stop_words: DataFrame, path: str, mode: str = "split") -> None:
+    """Builds the word profiles from current valid ``reviews`` and writes them as one tagged folder."""
+    business, users = ct.content_model(reviews, stop_words, mode=mode)
     io.write_content_model(business, users, path)
-    return io.read_content_model(spark, path)
 
 
-def content_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    business, users = train_content_model(spark, data_dir, _out(spark, "content", data_dir, "model"))
+def _train_content(spark: SparkSession, data_dir: str, mode: str) -> Callable[[str], None]:
+    def write(path: str) -> None:
+        business, users = ct.content_model(
+            _text_reviews(spark, data_dir), src.read_stop_words(spark, data_dir), mode=mode, ratings=_review_ids(spark, data_dir)
+        )
+        io.write_content_model(business, users, path)
+
+    return write
+
+
+def content_model_path(spark: SparkSession, data_dir: str, mode: str = "split") -> str:
+    return _stored_model(spark, data_dir, f"content_{mode}", ("reviews", "stop_words"), _train_content(spark, data_dir, mode))
+
+
+def _tagged_profiles(spark: SparkSession, path: str) -> DataFrame:
+    business, users = io.read_content_model(spark, path)
     return business.select(F.lit("b").alias("t"), F.col("business_id").alias("id"), "words").unionByName(
         users.select(F.lit("u").alias("t"), F.col("user_id").alias("id"), "words")
     )
 
 
+def content_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the word profiles and stores them where prediction jobs find them."""
+    path = _store_model(spark, data_dir, "content_split", ("reviews", "stop_words"), _train_content(spark, data_dir, "split"))
+    return _tagged_profiles(spark, path)
+
+
+def content_train_from_files(spark: SparkSession, reviews_path: str, stop_words_path: str) -> DataFrame:
+    """Word profiles of reviews in JSON Lines and stop words in plain text, each a file or a folder of files.
+
+    Fails on a malformed line or a missing field.
+    """
+    reviews = va.valid_ratings(src.read_json_lines(spark, reviews_path, "reviews"), ("review_id", "user_id", "business_id", "text"))
+    words = src.read_stop_words_text(spark, stop_words_path)
+    # The lines are parsed once, and what the model needs of them is stored.
+    reviews = materialize(reviews)
+    path = _replace(spark, "content_train_from_files", reviews_path, "model", lambda path: write_content_model(reviews, words, path))
+    return _tagged_profiles(spark, path)
+
+
+def _content_predictions(spark: SparkSession, data_dir: str, job: str, mode: str) -> DataFrame:
+    business, users = io.read_content_model(spark, content_model_path(spark, data_dir, mode))
+    kept = ct.content_predict(src.read_requests(spark, data_dir), business, users)
+    pairs = kept.select("user_id", "business_id", "sim").distinct()
+    _replace(spark, job, data_dir, "predictions", lambda path: io.write_predictions(pairs, path, "sim"))
+    return kept
+
+
 def content_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose profile cosine reaches 0.01; the pair scores are written."""
-    business, users = train_content_model(spark, data_dir, _out(spark, "content", data_dir, "model"))
-    requests = src.read_requests(spark, data_dir)
-    kept = ct.content_predict(requests, business, users)
-    path = _out(spark, "content_predict", data_dir, "predictions")
-    io.write_predictions(kept.select("user_id", "business_id", "sim").distinct(), path, "sim")
-    return kept
+    return _content_predictions(spark, data_dir, "content_predict", "split")
 
 
 def content_predict_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,12 +543,7 @@ def content_predict_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     digits leave the vocabulary; comparing its results with ``content_predict``
     shows how much those words carry.
     """
-    business, users = train_content_model(spark, data_dir, _out(spark, "content_ascii", data_dir, "model"), "ascii")
-    requests = src.read_requests(spark, data_dir)
-    kept = ct.content_predict(requests, business, users)
-    path = _out(spark, "content_predict_ascii", data_dir, "predictions")
-    io.write_predictions(kept.select("user_id", "business_id", "sim").distinct(), path, "sim")
-    return kept
+    return _content_predictions(spark, data_dir, "content_predict_ascii", "ascii")
 
 
 def content_scores_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,20 +608,19 @@ def streaming_business_signatures(spark: SparkSession, data_dir: str) -> DataFra
 def merge_feed(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
     """Upsert the ingested feed into the stored review table at ``table_root``.
 
-    The first run stores the clean review table; every run publishes the
-    merged table as a new version, so a rerun after a stop republishes the
-    same rows.
+    Every run publishes the merged table as a new version, so a rerun after a stop
+    republishes the same rows.  The first run starts from the clean review table, and
+    so does one that finds other review files than the stored table was made from.
     """
     from affinity.operators.feed import merge_updates
-    from affinity.sources import versioned
     from affinity.streaming.feed import current_feed_reviews
 
-    if versioned.current_version(spark, table_root) is None:
-        versioned.publish(va.clean_reviews(src.read_reviews(spark, data_dir)), table_root)
-    base = versioned.read_current(spark, table_root, src.REVIEWS)
+    state = src.files_state(spark, src.table_path(data_dir, "reviews"))
+    stored = versioned.current_path(spark, table_root, state)
+    base = spark.read.schema(src.REVIEWS).parquet(stored) if stored else va.clean_reviews(src.read_reviews(spark, data_dir))
     updates = current_feed_reviews(spark, _ingest(spark, data_dir))
-    versioned.publish(merge_updates(base, updates), table_root)
-    return versioned.read_current(spark, table_root, src.REVIEWS)
+    path = versioned.publish(merge_updates(base, updates), table_root, label=state)
+    return spark.read.schema(src.REVIEWS).parquet(path)
 
 
 def merge_feed_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,13 +630,9 @@ def merge_feed_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cf_retrain_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the item model on the merged review table; the stored model is
     replaced only once the new one is completely written."""
-    from affinity.sources import versioned
-
-    root = job_dir(spark, "review_table", data_dir)
-    merged = merge_feed(spark, data_dir, f"{root}/reviews")
-    model_root = f"{root}/item_model"
-    versioned.publish(sim.item_cf_train(va.valid_ratings(merged)), model_root, "json")
-    return versioned.read_current(spark, model_root, io.ITEM_MODEL, "json")
+    merged = merge_feed_into_reviews(spark, data_dir)
+    path = versioned.publish(sim.item_cf_train(va.valid_ratings(merged)), f"{job_dir(spark, 'review_table', data_dir)}/item_model", "json")
+    return io.read_json(spark, path, io.ITEM_MODEL)
 
 
 # ---------------------------------------------------------------- learned predictor

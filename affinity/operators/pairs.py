@@ -3,9 +3,9 @@
 Pairs are formed by joining on a shared member, which costs the sum of the
 squared group sizes.  Two measures keep that work bounded and spread out:
 
-* ``pairs_within_groups`` cuts a large group into slices that are joined with
-  the whole group in separate tasks, so a member shared by a third of all rows
-  never lands in one task;
+* ``pairs_within_groups`` cuts a large group into slices and joins each slice
+  with each, so a task gets two slices at most, whatever the size of the group;
+  ``join_in_slices`` does the same for two tables;
 * ``overlap_pairs`` uses prefix filtering for a minimum overlap ``t``: under a
   global order of members (rarest first) two sets sharing ``t`` members must
   share one outside the last ``t − 1`` members of each set.  The most frequent
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from affinity.functions.numeric import pearson_from_sums
 from affinity.session import materialize
 
-# Rows per slice of a large group, and the most slices a group is cut into.
+# Rows per slice of a large group.
 SLICE_ROWS = 2048
-MAX_SLICES = 1024
+
+
+def _slice_of(item_col: str, slices: Column) -> Column:
+    return F.pmod(F.xxhash64(item_col), slices).cast("int")
 
 
 def pairs_within_groups(
@@ -34,7 +37,6 @@ def pairs_within_groups(
     item_col: str,
     *,
     slice_rows: int = SLICE_ROWS,
-    max_slices: int = MAX_SLICES,
     extra_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Every unordered pair ``item1 < item2`` of items in the same group.
@@ -44,38 +46,65 @@ def pairs_within_groups(
     ``extra_cols``), one row per group and pair.
 
     A group of ``s`` rows is cut into ``ceil(s / slice_rows)`` slices by a hash
-    of the item; the left side of the self-join keeps one slice per row while
-    the right side is copied once per slice, so each join task handles one
-    slice against the group and each pair is emitted exactly once.
+    of the item.  Slices ``a <= b`` meet in a cell of their own, which is what the
+    join is dealt by: its input is two slices, and each pair has one cell.
     """
     group_cols = list(group_cols)
     # A group of one row has no pair; dropping those first keeps them out of both join sides.
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize")).filter(F.col("_gsize") > 1)
-    sized = df.join(sizes, group_cols).withColumn(
-        "_slices",
-        F.least(F.ceil(F.col("_gsize") / F.lit(slice_rows)), F.lit(max_slices)).cast("int"),
-    )
-    keep = [*group_cols, item_col, *extra_cols]
-    left = sized.select(
-        *keep, F.pmod(F.xxhash64(item_col), F.col("_slices")).cast("int").alias("_slice")
-    )
-    right = sized.select(
-        *keep, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
+    slices = F.ceil(F.col("_gsize") / F.lit(slice_rows))
+    sized = df.join(sizes, group_cols).select(
+        *group_cols, item_col, *extra_cols, (slices - 1).cast("int").alias("_last"), _slice_of(item_col, slices).alias("_own")
     )
-    l = left.select(
-        *group_cols,
-        "_slice",
-        F.col(item_col).alias("item1"),
-        *[F.col(c).alias(f"{c}1") for c in extra_cols],
-    )
-    r = right.select(
+
+    def side(own: str, other: str, first: Column, last: Column, suffix: str) -> DataFrame:
+        return sized.select(
+            *group_cols,
+            F.col("_own").alias(own),
+            F.explode(F.sequence(first, last)).alias(other),
+            F.col(item_col).alias(f"_item{suffix}"),
+            *[F.col(c).alias(f"_{c}{suffix}") for c in extra_cols],
+        )
+
+    l = side("_a", "_b", F.col("_own"), F.col("_last"), "1")
+    r = side("_b", "_a", F.lit(0), F.col("_own"), "2")
+    ordered = F.col("_item1") < F.col("_item2")
+    joined = l.join(r, [*group_cols, "_a", "_b"]).filter((F.col("_a") < F.col("_b")) | ordered)
+    return joined.select(
         *group_cols,
-        "_slice",
-        F.col(item_col).alias("item2"),
-        *[F.col(c).alias(f"{c}2") for c in extra_cols],
+        F.least("_item1", "_item2").alias("item1"),
+        F.greatest("_item1", "_item2").alias("item2"),
+        *[F.when(ordered, F.col(f"_{c}{x}")).otherwise(F.col(f"_{c}{y}")).alias(f"{c}{x}") for c in extra_cols for x, y in ("12", "21")],
     )
-    joined = l.join(r, [*group_cols, "_slice"]).filter(F.col("item1") < F.col("item2"))
-    return joined.drop("_slice")
+
+
+def join_in_slices(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, *, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Inner join on ``key`` in which no key's rows have to meet in one task.
+
+    Rows of a key beyond ``slice_rows`` are cut into slices by a hash of ``left_id``
+    and ``right_id``, on either side, and each slice meets each of the other side.
+    """
+
+    def slices(df: DataFrame, name: str) -> DataFrame:
+        counts = df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(slice_rows)).alias(name))
+        return counts.filter(F.col(name) > 1)
+
+    large = slices(left, "_ls").join(slices(right, "_rs"), key, "full_outer")
+    large = large.select(key, F.coalesce("_ls", F.lit(1)).alias("_ls"), F.coalesce("_rs", F.lit(1)).alias("_rs"))
+
+    def side(df: DataFrame, id_col: str, own: str, own_slices: str, other: str, other_slices: str) -> DataFrame:
+        cut = df.join(large, key, "left")
+        return cut.select(
+            *df.columns,
+            F.coalesce(_slice_of(id_col, F.col(own_slices)), F.lit(0)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other_slices).cast("int"), F.lit(1)) - 1)).alias(other),
+        )
+
+    l = side(left, left_id, "_a", "_ls", "_b", "_rs")
+    r = side(right, right_id, "_b", "_rs", "_a", "_ls")
+    return l.join(r, [key, "_a", "_b"]).drop("_a", "_b")
 
 
 def cooccurrence_counts(entries: DataFrame, key: str, member: str) -> DataFrame:

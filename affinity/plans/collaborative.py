@@ -30,7 +30,8 @@ def both_directions(edges: DataFrame, a: str, b: str, left: str, right: str) ->
     return fwd.unionByName(rev).filter((F.col(left) != F.col(right)) & (F.col("sim") > 0))
 
 
-def _top_k(df: DataFrame, order, k: int) -> DataFrame:
+def top_neighbors(df: DataFrame, order, k: int) -> DataFrame:
+    """The first ``k`` rows, in ``order``, of each user and business, with their ``rank``."""
     w = Window.partitionBy("user_id", "business_id").orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
@@ -50,7 +51,7 @@ def item_neighbors(pairs: DataFrame, history: DataFrame, model: DataFrame, k: in
         .filter(F.col("neighbor") != F.col("business_id"))
         .join(edges, ["business_id", "neighbor"])
     )
-    ranked = _top_k(cands, [quantized("sim").desc(), F.col("neighbor").asc()], k)
+    ranked = top_neighbors(cands, [quantized("sim").desc(), F.col("neighbor").asc()], k)
     return ranked.select(
         "user_id", "business_id", "neighbor", "stars", "sim", F.col("rank").cast("int").alias("rank")
     )
@@ -80,7 +81,7 @@ def user_neighbors(pairs: DataFrame, history: DataFrame, model: DataFrame, k: in
     edges = both_directions(model, "u1", "u2", "user_id", "neighbor")
     ratings_of = history.select(F.col("user_id").alias("neighbor"), "business_id", "stars")
     cands = pairs.join(edges, "user_id").join(ratings_of, ["neighbor", "business_id"])
-    ranked = _top_k(
+    ranked = top_neighbors(
         cands, [quantized("sim").desc(), F.col("neighbor").asc(), F.col("stars").asc()], k
     )
     return ranked.select(

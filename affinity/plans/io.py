@@ -34,6 +34,24 @@ CONTENT_PREDICTIONS = T.StructType(
         T.StructField("sim", T.DoubleType()),
     ]
 )
+RECOMMENDATIONS = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("business_id", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("stars", T.DoubleType()),
+    ]
+)
+REQUEST_SCORES = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("business_id", T.StringType()),
+        T.StructField("item_stars", T.DoubleType()),
+        T.StructField("user_stars", T.DoubleType()),
+        T.StructField("sim", T.DoubleType()),
+    ]
+)
 
 
 def write_json(df: DataFrame, path: str) -> None:

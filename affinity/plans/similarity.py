@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.interactions import dedupe_last, filter_min_support
@@ -85,6 +89,30 @@ def similar_businesses_lsh(
     )
 
 
+def recall_by_band_width(expected: DataFrame, signatures: DataFrame, widths: Sequence[int], num_hashes: int = 70) -> DataFrame:
+    """``(width, bands, tp, fn, recall)`` of the banded search, for bands of each of the ``widths``.
+
+    Two businesses meet in a bucket if their signatures agree in all places of a
+    band.  So the signatures of each expected pair are compared place by place, once
+    for all widths, and no bucket is ever filled.
+    """
+    places = signatures.select("business_id", F.col("signature").cast("array<int>").alias("signature"))
+    both = expected.select("b1", "b2")
+    for end in ("1", "2"):
+        both = both.join(places.select(F.col("business_id").alias(f"b{end}"), F.col("signature").alias(f"s{end}")), f"b{end}")
+    agree = both.select(F.zip_with("s1", "s2", lambda x, y: x == y).alias("agree"))
+
+    def met(width: int) -> Column:
+        bands = [F.forall(F.slice("agree", start + 1, width), lambda same: same) for start in range(0, num_hashes, width)]
+        return functools.reduce(operator.or_, bands)
+
+    counts = agree.agg(F.count("*").alias("n"), *[F.count_if(met(w)).alias(f"w{w}") for w in widths])
+    rows = [F.struct(F.lit(w).alias("width"), F.lit(-(-num_hashes // w)).alias("bands"), F.col(f"w{w}").alias("tp")) for w in widths]
+    return counts.select("n", F.inline(F.array(*rows))).select(
+        "width", "bands", "tp", (F.col("n") - F.col("tp")).alias("fn"), F.try_divide("tp", "n").alias("recall")
+    )
+
+
 def co_rated_business_pairs(ratings: DataFrame, min_common: int = 3) -> DataFrame:
     """``(b1, b2, n, jaccard)`` for business pairs with ≥ ``min_common`` shared reviewers."""
     pairs = overlap_pairs(business_entries(ratings), "business_id", "user_id", min_common)

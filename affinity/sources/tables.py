@@ -93,13 +93,30 @@ def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(REVIEW_FEED).parquet(f"{data_dir}/review_feed.parquet*")
 
 
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A checksum of the files under ``paths``: names, sizes and times of change, not their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.bit_xor("h"), F.count("*")).first()
+    return f"{(row[0] or 0) & (1 << 64) - 1:016x}x{row[1]}"
+
+
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Rows of the table ``name`` from JSON Lines: one object on each line of a file or a folder of files.
 
-    Keys that the table lacks are ignored and missing ones are null.  A line that
-    isn't a JSON object gives a row of nulls, which is no valid review.
+    The job fails on a line that isn't exactly one object with values of the table's types, and on an
+    object that lacks one of the table's fields; a field may be null.  Further fields are ignored.
     """
-    return spark.read.schema(SCHEMAS[name]).json(path)
+    schema = SCHEMAS[name]
+    # Inside a list, text after the object is an error too.
+    rows = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(schema), {"mode": "FAILFAST"})
+    fields = F.array(*[F.lit(f) for f in schema.fieldNames()])
+    missing = F.array_except(fields, F.coalesce(F.json_object_keys("value"), F.array().cast("array<string>")))
+    fault = F.when(F.size("rows") != 1, F.lit("not one JSON object")).when(
+        F.size("missing") > 0, F.concat(F.lit("missing field "), F.array_join("missing", ", "))
+    )
+    lines = spark.read.text(path).select("value", rows.alias("rows"), missing.alias("missing"))
+    checked = F.when(fault.isNotNull(), F.raise_error(F.concat(fault, F.lit(" in line: "), F.left("value", F.lit(200))))).otherwise(F.get("rows", F.lit(0)))
+    return lines.select(checked.alias("row")).select("row.*")
 
 
 def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,55 +1,52 @@
-"""Tables replaced atomically: each write goes to a new version folder and is
-published by appending one row to the table's manifest afterwards.
+"""Results that a later run replaces: each is written to a version folder of its own.
 
-Readers take the highest published version, so a half-written version is
-never seen and a failed write leaves the previous version current.
+A version counts once Spark has marked its folder as complete, so a half-written
+one is never seen, a failed write leaves the previous one current, and tables that
+are already open keep reading the version they began with.  A folder's name
+tells its place in the order and, as a label, what it was made from.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("path", T.StringType())]
-)
-
 
-def _manifest_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_manifest"
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete version folders, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/v*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().getName() for mark in found or [])
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST).parquet(_manifest_path(root))
-    except AnalysisException:
-        # Nothing published yet.
-        return spark.createDataFrame([], MANIFEST)
+def current_path(spark: SparkSession, root: str, label: str | None = None) -> str | None:
+    """Folder of the newest version, or None if there is none or it has another ``label``."""
+    folders = _folders(spark, root)
+    if not folders or label not in (None, folders[-1].split("-")[1]):
+        return None
+    return f"{root}/{folders[-1]}"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest published version number (a one-row aggregate), or None."""
-    row = _manifest(spark, root).agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def publish_with(spark: SparkSession, root: str, write: Callable[[str], None], label: str = "") -> str:
+    """Has ``write`` fill the folder of the next version; returns the folder."""
+    folders = _folders(spark, root)
+    number = int(folders[-1].split("-")[0][1:]) + 1 if folders else 0
+    path = f"{root}/v{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
+    write(path)
+    return path
 
 
-def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the next version of the table at ``root`` and publish it."""
-    spark = df.sparkSession
-    current = current_version(spark, root)
-    version = 0 if current is None else current + 1
-    path = f"{root.rstrip('/')}/v{version:06d}"
-    df.write.mode("overwrite").format(fmt).save(path)
-    spark.createDataFrame([(version, path)], MANIFEST).write.mode("append").parquet(_manifest_path(root))
-    return path
+def publish(df: DataFrame, root: str, fmt: str = "parquet", label: str = "") -> str:
+    """Writes ``df`` as the next version of the table at ``root``; returns its folder."""
+    return publish_with(df.sparkSession, root, lambda path: df.write.format(fmt).save(path), label)
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """The published version with the highest number."""
-    version = current_version(spark, root)
-    if version is None:
+    """The newest version; an empty table before the first one."""
+    path = current_path(spark, root)
+    if path is None:
         return spark.createDataFrame([], schema)
-    path = f"{root.rstrip('/')}/v{version:06d}"
     return spark.read.schema(schema).format(fmt).load(path)
