@@ -24,6 +24,7 @@ from affinity.plans import collaborative as cf
 from affinity.plans import content as ct
 from affinity.plans import io
 from affinity.plans import similarity as sim
+from affinity.plans.backtest import backtest_by_year
 from affinity.plans import recommend as rc
 from affinity.session import job_dir, materialize
 from affinity.sources import tables as src
@@ -426,6 +427,11 @@ def cf_rmse_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def item_cf_backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's new reviews could be predicted from what was known when the year began."""
+    return backtest_by_year(src.read_reviews(spark, data_dir))
+
+
 def recommendation_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out businesses the recommendation lists name, against lists of the most reviewed ones."""
     history = materialize(ia.dedupe_mean(_ratings(spark, data_dir)))

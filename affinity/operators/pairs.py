@@ -159,19 +159,12 @@ def candidate_pairs(entries: DataFrame, key: str, member: str, min_overlap: int)
     return pairs.select(F.col("item1").alias("id1"), F.col("item2").alias("id2")).distinct()
 
 
-def verify_pairs(
-    candidates: DataFrame,
-    entries: DataFrame,
-    key: str,
-    member: str,
-    value: str | None = None,
-) -> DataFrame:
-    """Exact overlap statistics of candidate pairs ``(id1, id2)``.
+def shared_members(candidates: DataFrame, entries: DataFrame, key: str, member: str, values: Sequence[str] = ()) -> DataFrame:
+    """One row for each member that the keys of a candidate pair ``(id1, id2)`` share.
 
-    Returns ``id1, id2, n, size1, size2`` and, with a ``value`` column, the
-    sums ``sx, sy, sxy, sxx, syy`` of the two keys' values over the shared
-    members.  Each pair walks the members of its smaller set and probes the
-    larger one by ``(key, member)``, so the work per pair is the smaller size.
+    Returns ``id1, id2, size1, size2`` and both keys' ``values`` for the member, as
+    ``<value>1`` and ``<value>2``.  Each pair walks the members of its smaller set
+    and probes the larger one by ``(key, member)``, so the work per pair is the smaller size.
     """
     sizes = set_sizes(entries, key)
     s1 = sizes.select(F.col(key).alias("id1"), F.col("_size").alias("size1"))
@@ -189,22 +182,36 @@ def verify_pairs(
         F.when(first_small, F.col("id2")).otherwise(F.col("id1")).alias("_other"),
         first_small.alias("_first_small"),
     )
-    vcols = [value] if value else []
-    probe = entries.select(
-        F.col(key).alias("_probe"),
-        F.col(member).alias("_m"),
-        *[F.col(value).alias("_pv")] if value else [],
-    )
-    other = entries.select(
-        F.col(key).alias("_other"),
-        F.col(member).alias("_m"),
-        *[F.col(value).alias("_ov")] if value else [],
-    )
+    probe = entries.select(F.col(key).alias("_probe"), F.col(member).alias("_m"), *[F.col(v).alias(f"_p_{v}") for v in values])
+    other = entries.select(F.col(key).alias("_other"), F.col(member).alias("_m"), *[F.col(v).alias(f"_o_{v}") for v in values])
     walked = cands.join(probe, "_probe").join(other, ["_other", "_m"])
+    return walked.select(
+        "id1",
+        "id2",
+        "size1",
+        "size2",
+        *[F.when(F.col("_first_small"), F.col(f"_p_{v}")).otherwise(F.col(f"_o_{v}")).alias(f"{v}1") for v in values],
+        *[F.when(F.col("_first_small"), F.col(f"_o_{v}")).otherwise(F.col(f"_p_{v}")).alias(f"{v}2") for v in values],
+    )
+
+
+def verify_pairs(
+    candidates: DataFrame,
+    entries: DataFrame,
+    key: str,
+    member: str,
+    value: str | None = None,
+) -> DataFrame:
+    """Exact overlap statistics of candidate pairs ``(id1, id2)``.
+
+    Returns ``id1, id2, n, size1, size2`` and, with a ``value`` column, the
+    sums ``sx, sy, sxy, sxx, syy`` of the two keys' values over the shared
+    members.
+    """
+    shared = shared_members(candidates, entries, key, member, [value] if value else [])
     aggs = [F.count(F.lit(1)).alias("n")]
-    if vcols:
-        x = F.when(F.col("_first_small"), F.col("_pv")).otherwise(F.col("_ov"))
-        y = F.when(F.col("_first_small"), F.col("_ov")).otherwise(F.col("_pv"))
+    if value:
+        x, y = F.col(f"{value}1"), F.col(f"{value}2")
         aggs += [
             F.sum(x).alias("sx"),
             F.sum(y).alias("sy"),
@@ -212,7 +219,7 @@ def verify_pairs(
             F.sum(x * x).alias("sxx"),
             F.sum(y * y).alias("syy"),
         ]
-    return walked.groupBy("id1", "id2", "size1", "size2").agg(*aggs)
+    return shared.groupBy("id1", "id2", "size1", "size2").agg(*aggs)
 
 
 def overlap_pairs(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +25,16 @@ def distinct_pairs(requests: DataFrame) -> DataFrame:
     return requests.select("user_id", "business_id").distinct()
 
 
-def both_directions(edges: DataFrame, a: str, b: str, left: str, right: str) -> DataFrame:
-    """Undirected edges ``(a, b, sim)`` as directed rows ``(left, right, sim)`` both ways."""
-    fwd = edges.select(F.col(a).alias(left), F.col(b).alias(right), "sim")
-    rev = edges.select(F.col(b).alias(left), F.col(a).alias(right), "sim")
+def both_directions(edges: DataFrame, a: str, b: str, left: str, right: str, more: Sequence[str] = ()) -> DataFrame:
+    """Undirected edges ``(a, b, sim, more...)`` as directed rows ``(left, right, sim, more...)`` both ways."""
+    fwd = edges.select(F.col(a).alias(left), F.col(b).alias(right), "sim", *more)
+    rev = edges.select(F.col(b).alias(left), F.col(a).alias(right), "sim", *more)
     return fwd.unionByName(rev).filter((F.col(left) != F.col(right)) & (F.col("sim") > 0))
 
 
-def top_neighbors(df: DataFrame, order, k: int) -> DataFrame:
-    """The first ``k`` rows, in ``order``, of each user and business, with their ``rank``."""
-    w = Window.partitionBy("user_id", "business_id").orderBy(*order)
+def top_neighbors(df: DataFrame, order, k: int, target: Sequence[str] = ("user_id", "business_id")) -> DataFrame:
+    """The first ``k`` rows, in ``order``, of each ``target``, with their ``rank``."""
+    w = Window.partitionBy(*target).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
