@@ -128,6 +128,16 @@ def user_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ia.rating_vectors(_ratings(spark, data_dir), "user_id", "business_id")
 
 
+def business_rating_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's raters with their latest stars, in numbered lists of at most a thousand."""
+    return ia.in_chunks(ia.dedupe_last(_ratings(spark, data_dir)), "business_id", "user_id", "ratings")
+
+
+def user_rating_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rated businesses with their latest stars, in numbered lists of at most a thousand."""
+    return ia.in_chunks(ia.dedupe_last(_ratings(spark, data_dir)), "user_id", "business_id", "ratings")
+
+
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ia.user_rating_stats(_ratings(spark, data_dir))
 
@@ -634,10 +644,16 @@ def merge_feed_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_cf_retrain_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the item model on the merged review table; the stored model is
-    replaced only once the new one is completely written."""
+    """Brings the item model up to the merged review table.
+
+    Starts from the stored model of the review table and works out only those pairs anew
+    that the feed touched.  The updated model replaces the last one once it is completely written.
+    """
+    model = _item_model(spark, data_dir)
     merged = merge_feed_into_reviews(spark, data_dir)
-    path = versioned.publish(sim.item_cf_train(va.valid_ratings(merged)), f"{job_dir(spark, 'review_table', data_dir)}/item_model", "json")
+    before, after = (ia.dedupe_last(ratings) for ratings in (_ratings(spark, data_dir), merged))
+    updated = sim.updated_item_model(model, before, after)
+    path = versioned.publish(updated, f"{job_dir(spark, 'review_table', data_dir)}/item_model", "json")
     return io.read_json(spark, path, io.ITEM_MODEL)
 
 

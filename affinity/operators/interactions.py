@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.operators.ranking import with_rank
+
 
 def index_ids(df: DataFrame, col: str, buckets: int = 4096) -> DataFrame:
     """Dense codes 0..n-1 for the distinct values of ``col``.
@@ -80,6 +82,20 @@ def rating_vectors(ratings: DataFrame, key: str, member: str, order_col: str = "
     )
 
 
+def in_chunks(entries: DataFrame, key: str, member: str, name: str, chunk_rows: int = 1000) -> DataFrame:
+    """Per ``key`` its entries by ``member``, cut into lists of ``chunk_rows``: ``(key, chunk, name)``.
+
+    ``entries`` has one row per key and member.  The lists, numbered from 0, hold a
+    struct of all columns but the key.  No row grows with the data, and no task has
+    to sort all entries of a key.
+    """
+    ranked = with_rank(entries, key, member)
+    first = ranked.groupBy(key).agg(F.min("rank").alias("_first"))
+    chunk = F.floor((F.col("rank") - F.col("_first")) / chunk_rows).cast("int")
+    columns = [member, *[c for c in entries.columns if c not in (key, member)]]
+    return ranked.join(first, key).groupBy(key, chunk.alias("chunk")).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
+
+
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per user the sum, count and mean of stars over all rows, repeats included."""
     return (

@@ -244,6 +244,64 @@ def overlap_pairs(
     return verify_pairs(cands, entries, key, member, value).filter(F.col("n") >= min_overlap)
 
 
+def common_members(entries: DataFrame, key: str, member: str, threshold: float) -> DataFrame:
+    """Adds ``_common`` to the entries: whether a pair with this Jaccard similarity is sure to share a rarer member.
+
+    Sets of similarity t share at least t of the larger one's members, so the rarest of
+    those is not among the last ``ceil(t * size) - 1`` of either, rare ones first.
+    Members that a similar number of keys hold (up to twice as many) count as
+    equally rare and are marked together or not at all, so no set has to be sorted.
+    """
+    frequency = F.floor(F.log2(F.count(F.lit(1)))).cast("int")
+    sized = entries.select(key, member).join(entries.groupBy(member).agg(frequency.alias("_f")), member)
+    levels = sized.groupBy(key, "_f").agg(F.count(F.lit(1)).alias("_n"))
+    each = Window.partitionBy(key)
+    spare = F.ceil(F.sum("_n").over(each) * threshold - 1e-9) - 1
+    from_top = F.sum("_n").over(each.orderBy(F.col("_f").desc()))
+    return sized.join(levels.select(key, "_f", (from_top <= spare).alias("_common")), [key, "_f"]).select(key, member, "_common")
+
+
+def jaccard_pairs(entries: DataFrame, key: str, member: str, threshold: float, hot_rows: int = SLICE_ROWS) -> DataFrame:
+    """``(id1, id2, sim)``: every pair of keys whose member sets reach the Jaccard similarity ``threshold``.
+
+    While no member is in more than ``hot_rows`` sets, all pairs that share one are
+    counted.  Beyond that, pairs are formed only by members that are not common to their sets
+    (see :func:`common_members`), so one that nearly all large sets hold forms none;
+    what the sets share of the common ones is added for the pairs found.
+    """
+
+    def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+        for end in ("1", "2"):
+            pairs = pairs.join(sizes.select(F.col(key).alias(f"id{end}"), *[F.col(c).alias(f"{c}{end}") for c in sizes.columns if c != key]), f"id{end}")
+        return pairs
+
+    def similar(pairs: DataFrame, n: Column) -> DataFrame:
+        scored = pairs.select("id1", "id2", jaccard(n, F.col("size1"), F.col("size2")).alias("sim"))
+        return scored.filter(F.col("sim") >= F.lit(threshold))
+
+    size = F.count(F.lit(1)).alias("size")
+    hottest = entries.groupBy(member).agg(size).agg(F.max("size")).first()[0]
+    if hottest is None or hottest <= hot_rows:
+        return similar(with_sizes(cooccurrence_counts(entries, key, member), entries.groupBy(key).agg(size)), F.col("n"))
+
+    marked = materialize(common_members(entries, key, member, threshold))
+    found = cooccurrence_counts(marked.filter("not _common"), key, member)
+    found = with_sizes(found, marked.groupBy(key).agg(size, F.bool_or("_common").alias("more")))
+    # The smaller set can't have less than this share of the larger one's size.
+    found = materialize(found.filter(F.least("size1", "size2") >= F.greatest("size1", "size2") * threshold - 1e-9))
+
+    def rest(end: str, other: str, theirs: DataFrame) -> DataFrame:
+        """Members that are common to the set ``end`` of a pair, and that the other set has in ``theirs``."""
+        mine = marked.filter("_common").select(F.col(key).alias(f"id{end}"), F.col(member).alias("_m"))
+        theirs = theirs.select(F.col(key).alias(f"id{other}"), F.col(member).alias("_m"))
+        pairs = found.filter(F.col(f"more{end}")).select("id1", "id2")
+        return pairs.join(mine, f"id{end}").join(theirs, [f"id{other}", "_m"]).select("id1", "id2")
+
+    more = rest("1", "2", marked).unionByName(rest("2", "1", marked.filter("not _common")))
+    more = more.groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("_n"))
+    return similar(found.join(more, ["id1", "id2"], "left"), F.col("n") + F.coalesce(F.col("_n"), F.lit(0)))
+
+
 def jaccard(n: Column, size1: Column, size2: Column) -> Column:
     """``|A∩B| / |A∪B|`` in double precision."""
     return n.cast("double") / (size1 + size2 - n).cast("double")

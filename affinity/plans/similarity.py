@@ -17,11 +17,11 @@ from affinity.operators.minhash import (
 )
 from affinity.session import materialize
 from affinity.operators.pairs import (
-    cooccurrence_counts,
     jaccard,
+    jaccard_pairs,
+    join_in_slices,
     overlap_pairs,
     positive_pearson,
-    set_sizes,
     verify_pairs,
 )
 
@@ -32,23 +32,9 @@ def business_entries(ratings: DataFrame) -> DataFrame:
 
 
 def similar_businesses_exact(ratings: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """``(b1, b2, sim)``: every business pair with reviewer-set Jaccard ≥ ``threshold``.
-
-    Co-occurrences are counted through each shared reviewer (a very active
-    reviewer's businesses are paired in slices across tasks) and divided by
-    the union size.
-    """
-    entries = materialize(business_entries(ratings))
-    counts = cooccurrence_counts(entries, "business_id", "user_id")
-    sizes = set_sizes(entries, "business_id")
-    s1 = sizes.select(F.col("business_id").alias("id1"), F.col("_size").alias("size1"))
-    s2 = sizes.select(F.col("business_id").alias("id2"), F.col("_size").alias("size2"))
-    scored = counts.join(s1, "id1").join(s2, "id2").withColumn(
-        "sim", jaccard(F.col("n"), F.col("size1"), F.col("size2"))
-    )
-    return scored.filter(F.col("sim") >= F.lit(threshold)).select(
-        F.col("id1").alias("b1"), F.col("id2").alias("b2"), "sim"
-    )
+    """``(b1, b2, sim)``: every business pair with reviewer-set Jaccard ≥ ``threshold``."""
+    pairs = jaccard_pairs(materialize(business_entries(ratings)), "business_id", "user_id", threshold)
+    return pairs.select(F.col("id1").alias("b1"), F.col("id2").alias("b2"), "sim")
 
 
 def business_signatures(ratings: DataFrame, num_hashes: int = 70, seed: int = 42) -> DataFrame:
@@ -137,6 +123,28 @@ def item_cf_train(ratings: DataFrame, min_common: int = 3, order_col: str = "cre
     return pairs.filter(ok).select(F.col("id1").alias("b1"), F.col("id2").alias("b2"), sim.alias("sim"))
 
 
+def updated_item_model(model: DataFrame, before: DataFrame, after: DataFrame, min_common: int = 3) -> DataFrame:
+    """The item model of the ratings ``after``, from the ``model`` of the ratings ``before``.
+
+    Both have one rating per user and business.  A new, changed or withdrawn rating
+    touches the pairs of its business with all others of its user.  Only those pairs are
+    worked out again; all other edges stay as they are.
+    """
+    pair = ["user_id", "business_id"]
+    old = before.select(*pair, F.col("stars").alias("_old"))
+    both = materialize(after.select(*pair, "stars").join(old, pair, "full_outer"))
+    changed = both.filter(~F.col("stars").eqNullSafe(F.col("_old"))).select(*pair)
+    others = both.select("user_id", F.col("business_id").alias("_other"))
+    met = join_in_slices(changed, others, "user_id", "business_id", "_other").filter("business_id <> _other")
+    touched = materialize(met.select(F.least("business_id", "_other").alias("id1"), F.greatest("business_id", "_other").alias("id2")).distinct())
+    ratings = both.filter("stars is not null").select(*pair, "stars")
+    pairs = verify_pairs(touched, ratings, "business_id", "user_id", "stars")
+    ok, sim = positive_pearson(pairs)
+    new = pairs.filter(ok & (F.col("n") >= min_common)).select(F.col("id1").alias("b1"), F.col("id2").alias("b2"), sim.alias("sim"))
+    stale = touched.select(F.col("id1").alias("b1"), F.col("id2").alias("b2"))
+    return model.select("b1", "b2", "sim").join(stale, ["b1", "b2"], "left_anti").unionByName(new)
+
+
 def user_entries(ratings: DataFrame, min_rows: int = 3, order_col: str = "created_at") -> DataFrame:
     """Most recent (user, business, stars) of users with ≥ ``min_rows`` valid rows."""
     return dedupe_last(filter_min_support(ratings, "user_id", min_rows), order_col)
