@@ -9,11 +9,13 @@ ever meets an unrelated document.  So the join runs on prefix n-grams only:
 3. In each prefix n-gram's list of classes, pair every class with one hub; drop
    pairs that their lengths, their positions or the make-up of their sets rule
    out; verify each remaining pair once on the whole sets.
-4. Classes that are linked by now need no further pair.  In every list, pair
-   those that still lie in different components, filter and verify likewise.
+4. Classes that are linked by now need no further pair.  In every list, pair one
+   member of each component with one of the largest; repeat with other members
+   while that still merges components.
+5. In every list, pair all that still lie in different components, filter and
+   verify likewise.
 
-Step 3 runs a few times with other hubs and keeps a group of k copies at about k
-pairs; step 4 makes the join exact.
+Steps 3 and 4 keep a group of k copies at about k pairs; step 5 makes the join exact.
 """
 
 from __future__ import annotations
@@ -40,8 +42,12 @@ PARTS = 64
 MARKS = ("mark_0", "mark_1", "mark_2", "mark_3")
 # A list of more rows than this is paired in slices, each with a hub of its own.
 LIST_ROWS = 100_000
-# Further rounds that try one hub for each list before all remaining pairs are tried.
-HUB_ROUNDS = 1
+# Bytes of an n-gram's code that are sent to compare two sets; two n-grams of one pair hardly ever agree in them by chance.
+SENT_BYTES = 6
+# Members of a component that a document is paired with at the most in each round.
+TRIES = 8
+# Components are merged by single pairs until fewer than one in so many of them is a link.
+LEAST_MERGING = 10
 
 
 @dataclass(frozen=True)
@@ -224,6 +230,18 @@ def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(labelled.join(still_open.select("gram"), "gram"))
 
 
+def _met_components(lists: DataFrame, number: int) -> DataFrame:
+    """Pairs x, y for each list: a member of each component with one of the component that has the most.
+
+    Which members these are changes with the n-gram and with ``number``, so a
+    document gets a few partners each time.
+    """
+    rank = F.xxhash64("code", F.pmod("gram", F.lit(TRIES)), F.lit(number)).alias("rank")
+    ones = lists.groupBy("gram", "component").agg(F.count("*").alias("members"), F.min(F.struct(rank, "code", "size", "at")).alias("one"))
+    hubs = ones.groupBy("gram").agg(F.max(F.struct("members", "component", "one")).alias("hub"))
+    return ones.join(hubs, "gram").where("component <> hub.component").select(F.col("hub.one").alias("x"), F.col("one").alias("y"))
+
+
 def _possible(similarity: Similarity) -> Column:
     """Length and positional filters for the members x and y of one n-gram's list.
 
@@ -275,16 +293,21 @@ def verify(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFra
         for batch in batches:
             for block in textcodes.blocks(batch.column("text")):
                 grams, bounds = _sets(block, similarity.n)
-                offsets = pa.py_buffer((bounds * 8).astype(np.int32))
+                offsets = pa.py_buffer((bounds * SENT_BYTES).astype(np.int32))
+                sent = np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES])
                 yield pa.RecordBatch.from_pydict(
-                    {"code": _class_codes(grams, bounds), "grams": pa.Array.from_buffers(pa.binary(), len(block), [None, offsets, pa.py_buffer(grams)])}
+                    {"code": _class_codes(grams, bounds), "grams": pa.Array.from_buffers(pa.binary(), len(block), [None, offsets, pa.py_buffer(sent)])}
                 )
 
+    def received(grams: pa.Scalar) -> np.ndarray:
+        sent = np.frombuffer(grams.as_buffer(), np.uint8).reshape(-1, SENT_BYTES)
+        return np.pad(sent, ((0, 0), (0, 8 - SENT_BYTES))).view("<u8").ravel()
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("a_grams"), batch.column("b_grams")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = received(x), received(y)
                 common = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * common >= similarity.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -318,19 +341,16 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     hub, member = F.col("hub"), F.struct("code", "size", "at")
     tried = _pairs(lists.select(hub.alias("x"), member.alias("y")), similarity)
     links = verify(_alike_pairs(tried, classes, similarity), docs, similarity)
-    for number in range(HUB_ROUNDS + 1):
-        lists = _open_lists(lists, connected(links))
-        if not lists.take(1):
-            break
-        if number < HUB_ROUNDS:
-            hubs = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("code", F.lit(number)).alias("rank"), "code", "size", "at", "component")).alias("hub"))
-            met = lists.join(hubs, "gram").where("component <> hub.component").select(F.struct("hub.code", "hub.size", "hub.at").alias("x"), member.alias("y"))
-        else:
-            met = _apart(lists, classes, similarity)
-        new = _pairs(met, similarity).join(tried, ["a", "b"], "left_anti")
+    number, merging = 0, True
+    while (lists := _open_lists(lists, connected(links))).take(1):
+        met = _met_components(lists, number) if merging else _apart(lists, classes, similarity)
+        new = materialize(_pairs(met, similarity).join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionByName(new)
-        pairs = _alike_pairs(new, classes, similarity)
-        links = materialize(links.unionByName(verify(pairs, docs, similarity)))
+        found = verify(_alike_pairs(new, classes, similarity), docs, similarity)
+        links = materialize(links.unionByName(found))
+        if not merging:
+            break
+        number, merging = number + 1, found.count() * LEAST_MERGING >= new.count() > 0
 
     groups = classes.join(connected(links).withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
     first = groups.groupBy("component").agg(F.min("speaker").alias("component_id"))
