@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,6 +48,14 @@ BLOCKS = set(
     "html head title body address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
+# Open elements that the start of another one ends, as their end tags may be left out; any other block ends a paragraph.
+CELLS = {"p", "td", "th"}
+ROWS = CELLS | {"tr", "caption"}
+PARTS = ROWS | {"thead", "tbody", "tfoot"}
+ENDS = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "td": CELLS, "th": CELLS, "tr": ROWS}
+ENDS |= {"thead": PARTS, "tbody": PARTS, "tfoot": PARTS, "option": {"option"}, "button": set()}
+# A tag path has the outermost elements and of each its first names, so that its length has a bound.
+PATH_ELEMENTS, ELEMENT_NAMES = 64, 64
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = "script|style|noscript|template|svg|iframe|object|math|canvas|audio|video|textarea"
 MARKUP = re.compile(
@@ -69,7 +78,9 @@ Block = tuple[tuple[str, ...], str, float]
 def page_blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order: tag path, text, and the share of it in links."""
     found: list[Block] = []
+    # Open elements, each with the words of the whole path down to it, which its blocks share.
     path: list[tuple[str, tuple[str, ...]]] = []
+    open_names: Counter[str] = Counter()
     pieces: list[str] = []
     linked, in_link, last = 0, 0, 0
     page = page or ""
@@ -78,10 +89,15 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append((tuple(word for _, words in path for word in words), text, min(1.0, linked / len(text))))
+            found.append((path[-1][1] if path else (), text, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
+    def leave() -> str:
+        name = path.pop()[0]
+        open_names[name] -= 1
+        return name
+
     for match in MARKUP.finditer(page):
         text = page[last : match.start()]
         last = match.end()
@@ -99,12 +115,14 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         close_block()
         if match[2]:
-            places = [i for i, (open_name, _) in enumerate(path) if open_name == name]
-            del path[places[-1] if places else len(path) :]
+            while open_names[name] and leave() != name:
+                pass
         elif name not in EMPTY:
-            if path and path[-1][0] == name and name in ("p", "li", "td", "tr", "dt", "dd", "option"):
-                path.pop()
-            path.append((name, (name, *_names(match[4]))))
+            while path and path[-1][0] in ENDS.get(name, {"p"}):
+                leave()
+            outer = path[-1][1] if path else ()
+            path.append((name, (*outer, name, *_names(match[4])[:ELEMENT_NAMES]) if len(path) < PATH_ELEMENTS else outer))
+            open_names[name] += 1
     pieces.append(page[last:])
     close_block()
     return found
@@ -160,8 +178,22 @@ def known_label(path: tuple[str, ...]) -> int | None:
     return 1 if set(ARTICLE[:2]).intersection(path) else None
 
 
-def _other_layout(page: list[Block], random: np.random.Generator) -> tuple[list[Block], list[int]]:
-    """The blocks of a page in another layout, with their labels."""
+def likely_label(block: Block) -> int | None:
+    """``known_label``, or else what links, sentences and headings suggest."""
+    path, text, link = block
+    known = known_label(path)
+    if known is not None:
+        return known
+    if link > 0.5:
+        return 0
+    if {"h1", "h2"}.intersection(path):
+        return 1
+    sentence, words = text[-1] in ".!?:;\"'", text.count(" ") + 1
+    return 1 if sentence and words >= 8 else None if sentence or words >= 8 else 0
+
+
+def _other_layout(page: list[Block], known: list[int | None], random: np.random.Generator) -> tuple[list[Block], list[int]]:
+    """The blocks of a page, whose labels are ``known``, in another layout, with their labels."""
 
     def landmark(words: list[str]) -> tuple[str, ...]:
         word = words[int(random.integers(len(words)))]
@@ -176,8 +208,8 @@ def _other_layout(page: list[Block], random: np.random.Generator) -> tuple[list[
             blocks.append(((*around, path[-1] if path and path[-1] in BLOCKS else "p"), text, link))
             labels.append(label)
 
-    article = [b for b in page if known_label(b[0]) == 1]
-    rest = [b for b in page if known_label(b[0]) == 0] or article[:1]
+    article = [b for b, label in zip(page, known) if label == 1]
+    rest = [b for b, label in zip(page, known) if label == 0] or article[:1]
     blocks: list[Block] = []
     labels: list[int] = []
     kinds = list(FURNITURE)
@@ -200,20 +232,24 @@ def _other_layout(page: list[Block], random: np.random.Generator) -> tuple[list[
 def train(pages: DataFrame, page_id: str = "page_id", html_column: str = "html") -> BiLstm:
     """Trains the labeller on a bounded sample of pages that have landmarks.
 
-    Without any such page it knows nothing and takes every block for an article.
+    If no page marks its article, blocks outside the other landmarks are told apart
+    by their links and sentences.  Without any article by either way the labeller
+    knows nothing and takes every block for one.
     """
     short = pages.where(F.length(html_column) <= TRAINING_CHARS).select(page_id, F.col(html_column).alias("html"))
     chosen = short.select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(TRAINING_PAGES)
     sample = short.join(F.broadcast(chosen), page_id, "left_semi").orderBy(page_id).limit(TRAINING_PAGES).collect()
     random, examples = np.random.default_rng(0), []
-    for row in sample:
-        blocks = page_blocks(row["html"])[:TRAINING_BLOCKS]
-        labels = [known_label(path) for path, _, _ in blocks]
+    pages_read = [page_blocks(row["html"])[:TRAINING_BLOCKS] for row in sample]
+    labels_read = [[known_label(path) for path, _, _ in blocks] for blocks in pages_read]
+    if not any(1 in labels for labels in labels_read):
+        labels_read = [[likely_label(block) for block in blocks] for blocks in pages_read]
+    for blocks, labels in zip(pages_read, labels_read):
         if 1 not in labels:
             continue
         examples.append((blocks, labels))
         for _ in range(LAYOUTS):
-            layout, known = _other_layout(blocks, random)
+            layout, known = _other_layout(blocks, labels, random)
             examples.append((layout[:TRAINING_BLOCKS], known[:TRAINING_BLOCKS]))
     model = BiLstm(PATH + WORDS + MEASURES, HIDDEN_UNITS)
     batches = []

@@ -1,5 +1,8 @@
 """The block labeller and the extraction of main texts."""
 
+import re
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -40,6 +43,45 @@ def test_extracts_the_article_alone(pages):
     assert got[501].text == got[None].text == got[502].text == ""
 
 
+def test_pages_that_mark_no_article_lose_their_menus(spark):
+    """Neither with landmarks for the rest of the page nor with plain divisions do menus and footers count as text."""
+    landmarks = lambda i: usual_page(i).replace("<article>", "<div>").replace("</article>", "</div>")
+    plain = lambda i: re.sub(r"<(/?)(?:nav|footer)>", r"<\1div>", landmarks(i)).replace("<div class=ad>Buy now</div>", "")
+    for page in (landmarks, plain):
+        table = spark.createDataFrame([(i, page(i)) for i in range(40)], "page_id long, html string")
+        for row in main_text.extract(table, main_text.train(table)).collect():
+            i = row.page_id
+            assert row.text == "\n\n".join([f"Title {i}", *SENTENCES[i % 30 : i % 30 + 5]])
+
+
+def test_omitted_end_tags_do_not_nest():
+    rows = 3_000
+    for start, item, parents in (
+        ("<table>", "<tr><td>a<td><p>b", {("table", "tr", "td"), ("table", "tr", "td", "p")}),
+        ("<table>", "<tbody><tr><th>a<td>b", {("table", "tbody", "tr", "th"), ("table", "tbody", "tr", "td")}),
+        ("<dl>", "<dt>a<dd><p>b", {("dl", "dt"), ("dl", "dd", "p")}),
+        ("<ul>", "<li>a<li><p>b", {("ul", "li"), ("ul", "li", "p")}),
+        ("<select>", "<option>a<option>b", {("select", "option")}),
+    ):
+        blocks = main_text.page_blocks(start + item * rows)
+        assert [text for _, text, _ in blocks] == ["a", "b"] * rows
+        assert {path for path, _, _ in blocks} == parents
+    nested = main_text.page_blocks("<ul><li>a<ul><li>b</ul>c</ul><p>d<div>e</div>")
+    assert [path for path, _, _ in nested] == [("ul", "li"), ("ul", "li", "ul", "li"), ("ul", "li"), ("p",), ("div",)]
+
+
+def test_memory_follows_the_length_of_deeply_nested_pages():
+    def peak(depth):
+        tracemalloc.start()
+        blocks = main_text.page_blocks("<div class='a b'>x" * depth + "</section>" * depth)
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(blocks) == depth
+        return size
+
+    assert peak(40_000) < 3 * peak(20_000)
+
+
 def test_empty_table(pages):
     assert main_text.extract(pages.limit(0), main_text.train(pages.limit(0))).count() == 0
 
