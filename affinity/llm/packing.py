@@ -37,11 +37,13 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def token_runs(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def token_runs(
+    docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text", id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Encodes every text once and stores the ids; a null text counts as empty.
 
     Returns ``doc_id``, ``run_start`` (ids of the document before this run),
-    ``ids`` (little-endian unsigned 32-bit, the end id included), ``length``,
+    ``ids`` (little-endian unsigned, ``id_bytes`` each, the end id included), ``length``,
     ``doc_tokens``, ``part`` and ``part_start`` (ids of the partition before this
     run).  Rows with a null or repeated id are documents of their own.
     """
@@ -53,7 +55,7 @@ def token_runs(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str
         encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, ids, offsets in encoder.encode(batch.column("text")):
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
+                ids = np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}")
                 offsets = offsets + np.arange(len(offsets))
                 sizes = np.diff(offsets)
                 runs = -(-sizes // RUN_TOKENS)
@@ -61,7 +63,7 @@ def token_runs(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str
                 run_start = (np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs)) * RUN_TOKENS
                 length = np.minimum(RUN_TOKENS, sizes[row] - run_start)
                 start = offsets[row] + run_start
-                bounds = pa.py_buffer((np.append(start, len(ids)) * ID_BYTES).astype(np.int32))
+                bounds = pa.py_buffer((np.append(start, len(ids)) * id_bytes).astype(np.int32))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").take(pa.array(first + row)),
@@ -91,7 +93,7 @@ def placed_runs(runs: DataFrame) -> DataFrame:
     return runs.join(F.broadcast(bases), "part").withColumn("position", F.col("base") + F.col("part_start")).drop("base")
 
 
-def cut(runs: DataFrame, capacity: int) -> DataFrame:
+def cut(runs: DataFrame, capacity: int, id_bytes: int = ID_BYTES) -> DataFrame:
     """Cuts placed runs into pieces that each lie in one sequence.
 
     Returns ``doc_id``, ``start`` (ids of its document before the piece),
@@ -107,7 +109,7 @@ def cut(runs: DataFrame, capacity: int) -> DataFrame:
         "doc_id",
         (F.col("run_start") + skipped).alias("start"),
         (end - begin).alias("length"),
-        F.substring("ids", (skipped * ID_BYTES + 1).cast("int"), ((end - begin) * ID_BYTES).cast("int")).alias("ids"),
+        F.substring("ids", (skipped * id_bytes + 1).cast("int"), ((end - begin) * id_bytes).cast("int")).alias("ids"),
         "doc_tokens",
         "sequence_id",
         (begin - F.col("sequence_id") * capacity).alias("offset"),
