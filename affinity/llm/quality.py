@@ -1,8 +1,9 @@
 """Scores documents for quality with naive Bayes features in a support vector machine.
 
-A document is the set of its n-grams of word forms: how a word is written (runs
-of capitals, small letters, digits, each mark) and whether it repeats the word
-before.  Forms carry over to words that no label has covered.  Each n-gram's
+A document is the set of its n-grams of words and of word forms.  A form is how a
+word is written (runs of capitals, small letters, digits, each mark) and whether
+it repeats the word before; forms carry over to words that no label has covered,
+and the words themselves tell plain-spoken junk from prose.  Each n-gram's
 indicator is scaled by the log ratio of its frequencies in the two classes,
 counted over all labelled rows, and a linear hinge-loss model is fitted to a
 bounded sample by dual coordinate descent.
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from affinity.llm import textcodes, training
 from affinity.llm.near_copies import WORD_BYTES
 
-BUCKETS = 1 << 18
-ORDERS = (1, 2, 3)
+BUCKETS = 1 << 21
+FORM_ORDERS, WORD_ORDERS = (1, 2, 3), (1, 2)
 SAMPLE_ROWS = 8_000
 EPOCHS = 12
 PENALTY = 0.1
@@ -47,12 +48,13 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes = textcodes.span_codes(textcodes.BYTE_CODES[form[kept]], place[found.starts], place[found.ends])
         repeats = np.zeros(len(codes), dtype=bool)
         repeats[1:] = found.codes[1:] == found.codes[:-1]
-        codes = codes + repeats.astype(np.uint64)
+        forms = codes + repeats.astype(np.uint64)
         keys = []
-        for n in ORDERS:
-            grams, first = textcodes.grams(codes, found.rows, n)
-            row = np.repeat(np.arange(len(block)), np.diff(first))
-            keys.append(row * BUCKETS + (textcodes.mix(grams + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int64))
+        for kind, (codes, orders) in enumerate(((forms, FORM_ORDERS), (found.codes, WORD_ORDERS))):
+            for n in orders:
+                grams, first = textcodes.grams(codes, found.rows, n)
+                row = np.repeat(np.arange(len(block)), np.diff(first))
+                keys.append(row * BUCKETS + (textcodes.mix(grams + np.uint64(8 * kind + n)) % np.uint64(BUCKETS)).astype(np.int64))
         keys = np.unique(np.concatenate(keys))
         buckets.append(keys % BUCKETS)
         counts.append(np.bincount(keys // BUCKETS, minlength=len(block)))
@@ -74,19 +76,22 @@ def fit_hinge(buckets: np.ndarray, bounds: np.ndarray, label: np.ndarray, ratio:
     Dual coordinate descent: each step solves for one row's multiplier exactly.
     """
     weights, sign = np.zeros(len(ratio) + 1), np.where(label == 1, 1.0, -1.0)
-    rows = [np.append(buckets[a:b], len(ratio)) for a, b in zip(bounds[:-1], bounds[1:])]
-    values = [np.append(ratio[r[:-1]], 1.0) for r in rows]
-    norms = [float(v @ v) for v in values]
+    squares = np.square(ratio)
+    norms = [squares[buckets[a:b]].sum() + 1.0 for a, b in zip(bounds[:-1], bounds[1:])]
     # Both classes weigh the same in all.
     share = [PENALTY * len(label) / (2 * max(1, (label == c).sum())) for c in (0, 1)]
-    multiplier = np.zeros(len(rows))
+    multiplier = np.zeros(len(label))
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
-        for i in random.permutation(len(rows)):
-            slope = sign[i] * (weights[rows[i]] @ values[i]) - 1
+        for i in random.permutation(len(label)):
+            row = buckets[bounds[i] : bounds[i + 1]]
+            values = ratio[row]
+            slope = sign[i] * (weights[row] @ values + weights[-1]) - 1
             new = min(max(multiplier[i] - slope / norms[i], 0.0), share[int(label[i])])
             if new != multiplier[i]:
-                weights[rows[i]] += (new - multiplier[i]) * sign[i] * values[i]
+                step = (new - multiplier[i]) * sign[i]
+                weights[row] += step * values
+                weights[-1] += step
                 multiplier[i] = new
     return weights
 
@@ -120,10 +125,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Model:
             )
 
     chosen = training.sample(rows.select("doc_id"), SAMPLE_ROWS)
-    some = rows.join(chosen, "doc_id", "left_semi").select("label", "text").mapInArrow(describe, "label int, buckets array<int>").toPandas()
-    sets = [np.asarray(b, dtype=np.int64) for b in some["buckets"]]
-    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int64)
-    weights = fit_hinge(np.concatenate([np.zeros(0, np.int64), *sets]), bounds, some["label"].to_numpy(), ratio)
+    some = rows.join(chosen, "doc_id", "left_semi").select("label", "text").mapInArrow(describe, "label int, buckets array<int>").toArrow()
+    sets = some["buckets"].combine_chunks()
+    bounds = np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
+    weights = fit_hinge(sets.flatten().to_numpy(zero_copy_only=False), bounds, some["label"].to_numpy(), ratio)
     return Model(weights * np.append(ratio, 1.0))
 
 
