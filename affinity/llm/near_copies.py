@@ -6,16 +6,18 @@ ever meets an unrelated document.  So the join runs on prefix n-grams only:
 
 1. Count n-grams in a hashed table of fixed size; it gives the order.
 2. Equal sets form one class, which takes part once.
-3. In each prefix n-gram's list of classes, pair every class with one hub; drop
+3. Find the prefix n-grams that occur again, from four bytes of each; only their
+   entries are sent on in full.
+4. In each such n-gram's list of classes, pair every class with one hub; drop
    pairs that their lengths, their positions or the make-up of their sets rule
    out; verify each remaining pair once on the whole sets.
-4. Classes that are linked by now need no further pair.  In every list, pair one
+5. Classes that are linked by now need no further pair.  In every list, pair one
    member of each component with one of the largest; repeat with other members
    while that still merges components.
-5. In every list, pair all that still lie in different components, filter and
+6. In every list, pair all that still lie in different components, filter and
    verify likewise.
 
-Steps 3 and 4 keep a group of k copies at about k pairs; step 5 makes the join exact.
+Steps 4 and 5 keep a group of k copies at about k pairs; step 6 makes the join exact.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ WORD_BYTES = ~textcodes.byte_class(r"[\x20\x09-\x0D]")
 # Size of the hashed table of n-gram counts, and parts in which it is added up.
 COUNTERS = 1 << 20
 SLICES = 64
+# N-grams whose repeats are looked for together, and n-grams that a task gathers before it sends them there.
+PART_GRAMS = 1 << 20
+GATHERED_GRAMS = 1 << 22
+# Most bits of the filter that holds the repeated n-grams (64 MB). Beyond it more entries without a partner are sent; none is lost.
+MOST_FILTER_BITS = 29
+MOST_PART_BITS = 20
 # Parts of the n-gram space in which two sets' sizes are compared.
 PARTS = 64
 # Columns of 64 bits that hold whether a set has an odd number of n-grams in each of 256 parts.
@@ -156,37 +164,119 @@ def summarise(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
     return both.where("slice is null").select("doc_id", "size", "code", "parts", *MARKS), counts.ravel()
 
 
-def prefix_lists(docs: DataFrame, counts: np.ndarray, large: dict[int, object], similarity: Similarity) -> DataFrame:
-    """Rows ``gram``, ``slice``, ``code``, ``size``, ``at`` for the prefix of each document's set.
+@dataclass(frozen=True)
+class Prefixes:
+    """The prefix entries of documents.
+
+    ``counts`` orders the n-grams.  ``large`` names one document for each class that
+    holds very many; the others of such a class have no entries.
+    """
+
+    similarity: Similarity
+    counts: np.ndarray
+    large: dict[int, object]
+
+    def of_block(self, block: textcodes.Block, doc_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """N-gram, class, size and place of each entry."""
+        grams, bounds = _sets(block, self.similarity.n, self.counts)
+        size, code = np.diff(bounds), _class_codes(grams, bounds)
+        prefix = self.similarity.prefix(size)
+        if self.large:
+            for i in np.flatnonzero(np.isin(code, list(self.large))).tolist():
+                speaker = self.large[int(code[i])]
+                if speaker is not None and doc_ids[block.first + i].as_py() != speaker:
+                    prefix[i] = 0
+        row = np.repeat(np.arange(len(size)), prefix)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+        return grams[bounds[row] + at], code[row], size[row], at
+
+
+@dataclass(frozen=True)
+class Repeated:
+    """A filter of the n-grams that occur again.
+
+    An n-gram's place is given by its leading bits, so each part of the n-gram space has a stretch of the filter.
+    """
+
+    bits: np.ndarray
+
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        filter_bits = len(self.bits).bit_length() + 2
+        place = (grams >> np.uint64(64 - filter_bits)).astype(np.int64)
+        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def repeated_grams(docs: DataFrame, prefixes: Prefixes, entries: int) -> Repeated:
+    """Finds the prefix n-grams that occur more than once among about ``entries``.
+
+    The n-gram space is cut into parts of about ``PART_GRAMS`` entries.  A part
+    receives the next 32 bits of each n-gram, so about one in 4,000 lone n-grams is taken for
+    a repeated one, however large the input is.  A task sends no n-gram more than twice
+    each time, so one that is in every document doesn't fill its part.
+    """
+    part_bits = min(MOST_PART_BITS, max(3, (entries // PART_GRAMS).bit_length()))
+    filter_bits = min(MOST_FILTER_BITS, max(20, (4 * entries).bit_length()))
+    stretch_bits = filter_bits - part_bits
+    shared = docs.sparkSession.sparkContext.broadcast(prefixes)
+
+    def send(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        short = np.sort(np.concatenate(gathered) >> np.uint64(32 - part_bits))
+        third = np.zeros(len(short), dtype=bool)
+        third[2:] = short[2:] == short[:-2]
+        short = short[~third]
+        part = (short >> np.uint64(32)).astype(np.int64)
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+        offsets = pa.py_buffer((np.append(begin, len(part)) * 4).astype(np.int32))
+        codes = pa.Array.from_buffers(pa.binary(), len(begin), [None, offsets, pa.py_buffer(short.astype("<u4"))])
+        return pa.RecordBatch.from_pydict({"part": pa.array(part[begin]), "codes": codes})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, number = [np.zeros(0, dtype=np.uint64)], 0
+        for batch in batches:
+            for block in textcodes.blocks(batch.column("text")):
+                gathered.append(shared.value.of_block(block, batch.column("doc_id"))[0])
+                number += len(gathered[-1])
+                if number > GATHERED_GRAMS:
+                    yield send(gathered)
+                    gathered, number = [], 0
+        if number:
+            yield send(gathered)
+
+    def find(received: pa.Table) -> pa.Table:
+        part = received.column("part")[0].as_py()
+        codes = np.sort(np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in received.column("codes")]))
+        stretch = np.zeros(1 << stretch_bits, dtype=np.uint8)
+        stretch[codes[1:][codes[1:] == codes[:-1]] >> np.uint32(32 - stretch_bits)] = 1
+        return pa.table({"part": pa.array([part], pa.int64()), "bits": pa.array([np.packbits(stretch, bitorder="little").tobytes()], pa.binary())})
+
+    bits = np.zeros((1 << part_bits, 1 << (stretch_bits - 3)), dtype=np.uint8)
+    found = docs.mapInArrow(gather, "part long, codes binary").groupBy("part").applyInArrow(find, "part long, bits binary")
+    for part, stretch in found.collect():  # the filter's size in all
+        bits[part] = np.frombuffer(stretch, np.uint8)
+    return Repeated(bits.ravel())
+
+
+def prefix_lists(docs: DataFrame, prefixes: Prefixes, repeated: Repeated) -> DataFrame:
+    """Rows ``gram``, ``slice``, ``code``, ``size``, ``at`` for the repeated n-grams in the prefix of each document's set.
 
     ``slice`` is 0 if the list of the n-gram is whole, else the number of one of its parts.
-    ``large`` names one document for each class that holds very many; the others
-    of such a class give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((counts, large))
+    shared = docs.sparkSession.sparkContext.broadcast((prefixes, repeated))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, large = shared.value
+        prefixes, repeated = shared.value
         for batch in batches:
             for block in textcodes.blocks(batch.column("text")):
-                grams, bounds = _sets(block, similarity.n, counts)
-                size, code = np.diff(bounds), _class_codes(grams, bounds)
-                prefix = similarity.prefix(size)
-                if large:
-                    for i in np.flatnonzero(np.isin(code, list(large))).tolist():
-                        speaker = large[int(code[i])]
-                        if speaker is not None and batch.column("doc_id")[block.first + i].as_py() != speaker:
-                            prefix[i] = 0
-                row = np.repeat(np.arange(len(size)), prefix)
-                at = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-                gram = grams[bounds[row] + at]
-                slices = counts[gram % COUNTERS] // LIST_ROWS + 1
+                entries = prefixes.of_block(block, batch.column("doc_id"))
+                held = repeated.may_hold(entries[0])
+                gram, code, size, at = (column[held] for column in entries)
+                slices = prefixes.counts[gram % COUNTERS] // LIST_ROWS + 1
                 yield pa.RecordBatch.from_pydict(
                     {
                         "gram": gram.view(np.int64),
-                        "slice": np.where(slices > 1, code[row].view(np.uint64) % slices.astype(np.uint64) + np.uint64(1), np.uint64(0)).astype(np.int32),
-                        "code": code[row],
-                        "size": size[row].astype(np.int32),
+                        "slice": np.where(slices > 1, code.view(np.uint64) % slices.astype(np.uint64) + np.uint64(1), np.uint64(0)).astype(np.int32),
+                        "code": code,
+                        "size": size.astype(np.int32),
                         "at": at.astype(np.int32),
                     }
                 )
@@ -337,22 +427,27 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # At most a thousand classes can each hold a thousandth of the rows.
     large = classes.where(F.col("rows") > 100 + summary.count() / 1000).select("code", "speaker").collect()
 
-    lists = shared_lists(prefix_lists(docs, counts, {r.code: r.speaker for r in large}, similarity), similarity)
+    prefixes = Prefixes(similarity, counts, {r.code: r.speaker for r in large})
+    grams = classes.agg(F.sum("size")).first()[0] or 0
+    repeated = repeated_grams(docs, prefixes, grams * (100 - similarity.percent) // 100)
+    lists = shared_lists(prefix_lists(docs, prefixes, repeated), similarity)
     hub, member = F.col("hub"), F.struct("code", "size", "at")
     tried = _pairs(lists.select(hub.alias("x"), member.alias("y")), similarity)
     links = verify(_alike_pairs(tried, classes, similarity), docs, similarity)
+    components = connected(links)
     number, merging = 0, True
-    while (lists := _open_lists(lists, connected(links))).take(1):
+    while (lists := _open_lists(lists, components)).take(1):
         met = _met_components(lists, number) if merging else _apart(lists, classes, similarity)
         new = materialize(_pairs(met, similarity).join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionByName(new)
         found = verify(_alike_pairs(new, classes, similarity), docs, similarity)
         links = materialize(links.unionByName(found))
+        components = connected(links)
         if not merging:
             break
         number, merging = number + 1, found.count() * LEAST_MERGING >= new.count() > 0
 
-    groups = classes.join(connected(links).withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
+    groups = classes.join(components.withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
     first = groups.groupBy("component").agg(F.min("speaker").alias("component_id"))
     names = materialize(groups.join(first, "component").select("code", "component_id"))
     alone = summary.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
