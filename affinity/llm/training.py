@@ -31,12 +31,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return near.join(marks.dropDuplicates(["doc_id"]), "doc_id")
 
 
-def total_counts(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None], masks: int = 0) -> np.ndarray:
+def total_counts(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
     """Adds up an array of ``shape`` over all rows; ``add`` counts a batch into it.
 
     Each task sends its array once: the places that aren't zero, in slices that are
-    added up in parallel.  The result has a fixed size however many rows there are.  The last ``masks``
-    lines of the array are sets of bits, which are joined instead.
+    added up in parallel.  The result has a fixed size however many rows there are.
     """
     lines, width = shape
 
@@ -57,9 +56,7 @@ def total_counts(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndar
             for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
                 place, new = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64).reshape(2, -1)
                 total = sums.setdefault(number, np.zeros(lines * width // SLICES, dtype=np.int64))
-                first_mask = np.searchsorted(place, (lines - masks) * (width // SLICES))
-                total[place[:first_mask]] += new[:first_mask]
-                total[place[first_mask:]] |= new[first_mask:]
+                total[place] += new
         yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
     schema = "slice int, counts binary"
