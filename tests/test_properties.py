@@ -52,6 +52,15 @@ def test_overlap_pairs_equal_brute_force(spark, seed, t):
     assert got == brute_overlap(rows, t)
 
 
+@pytest.mark.parametrize("seed,t,hot_rows", [(1, 3, 10), (2, 3, 4), (3, 2, 12), (4, 4, 0)])
+def test_overlap_pairs_with_popular_members_put_aside(spark, seed, t, hot_rows):
+    rows = random_entries(seed, hot=("m0", "h1", "h2", "h3"))
+    df = spark.createDataFrame(rows, "key string, member string, v double")
+    pairs = overlap_pairs(df, "key", "member", t, value="v", hot_rows=hot_rows).collect()
+    assert {(r["id1"], r["id2"]): (r["n"], r["sx"], r["sy"], r["sxy"]) for r in pairs} == brute_overlap(rows, t)
+    assert len(pairs) == len(brute_overlap(rows, t))
+
+
 def test_sliced_groups_emit_each_pair_once(spark):
     rows = [("g", f"i{i:03d}") for i in range(70)] + [("h", f"i{i:03d}") for i in range(5)]
     df = spark.createDataFrame(rows, "grp string, item string")
