@@ -8,6 +8,7 @@ import pytest
 from affinity.operators.interactions import in_chunks
 from affinity.operators.pairs import common_members, jaccard_pairs
 from affinity.plans import similarity as sim
+from affinity.plans.collaborative import common_neighbors
 
 
 @pytest.mark.parametrize("seed,threshold", [(1, 0.05), (2, 0.2), (3, 0.5)])
@@ -61,3 +62,17 @@ def test_chunks_hold_all_entries_in_order(spark):
     got = {(r.key, r.chunk): [tuple(x) for x in r.entries] for r in in_chunks(spark.createDataFrame(rows, "key string, member string, v int").repartition(4), "key", "member", "entries", 10).collect()}
     expected = {("hot", i): [(m, v) for _, m, v in rows[i * 10 : min(i * 10 + 10, 103)]] for i in range(11)}
     assert got == expected | {("cold", 0): [("m1", 1)]}
+
+
+def test_requests_walk_the_shorter_list(spark):
+    of_user = [("busy", f"n{i}", i) for i in range(500)] + [("calm", "n1", 7), ("calm", "x", 8)]
+    of_business = [(f"b{j}", f"n{j}", 0.5) for j in range(400)] + [("hub", f"n{i}", 0.1) for i in range(900)]
+    pairs = [("busy", f"b{j}") for j in range(400)] + [("calm", "hub"), ("calm", "b2"), ("busy", "unknown"), ("busy", "hub")]
+    found = common_neighbors(
+        spark.createDataFrame(pairs, "user_id string, business_id string"),
+        spark.createDataFrame(of_user, "user_id string, neighbor string, stars int"),
+        spark.createDataFrame(of_business, "business_id string, neighbor string, sim double"),
+    )
+    got = sorted((r.user_id, r.business_id, r.neighbor, r.stars, r.sim) for r in found.collect())
+    expected = [(u, b, n, stars, sim) for u, b in pairs for v, n, stars in of_user if v == u for c, m, sim in of_business if c == b and m == n]
+    assert got == sorted(expected)
