@@ -6,6 +6,7 @@ import random
 import pytest
 
 from affinity.operators.interactions import in_chunks
+from affinity.operators.minhash import lsh_candidates
 from affinity.operators.pairs import common_members, jaccard_pairs
 from affinity.plans import similarity as sim
 from affinity.plans.collaborative import common_neighbors
@@ -76,3 +77,10 @@ def test_requests_walk_the_shorter_list(spark):
     got = sorted((r.user_id, r.business_id, r.neighbor, r.stars, r.sim) for r in found.collect())
     expected = [(u, b, n, stars, sim) for u, b in pairs for v, n, stars in of_user if v == u for c, m, sim in of_business if c == b and m == n]
     assert got == sorted(expected)
+
+
+def test_candidates_of_very_different_size_are_not_kept(spark):
+    rows = [(0, "x", key, size) for key, size in ((1, 4), (2, 80), (3, 81), (4, 2000))]
+    buckets = spark.createDataFrame([*rows, (1, "y", 1, 4), (1, "y", 2, 80)], "band int, bucket string, key long, size long")
+    pairs = lsh_candidates(buckets, "key", "size", 0.05).collect()
+    assert {(r.id1, r.id2): (r.n_bands, r.size1, r.size2) for r in pairs} == {(1, 2): (2, 4, 80), (2, 3): (1, 80, 81)}
