@@ -84,3 +84,13 @@ def test_candidates_of_very_different_size_are_not_kept(spark):
     buckets = spark.createDataFrame([*rows, (1, "y", 1, 4), (1, "y", 2, 80)], "band int, bucket string, key long, size long")
     pairs = lsh_candidates(buckets, "key", "size", 0.05).collect()
     assert {(r.id1, r.id2): (r.n_bands, r.size1, r.size2) for r in pairs} == {(1, 2): (2, 4, 80), (2, 3): (1, 80, 81)}
+
+
+def test_pairs_are_searched_by_numbers_in_the_order_of_ids(spark):
+    ratings = spark.createDataFrame([(b, u) for b in ("é", "Z", "a", "10", "9") for u in ("u2", "u1")], "business_id string, user_id string")
+    names, numbered = sim.numbered_entries(ratings)
+    assert [r.business_id for r in names.orderBy("_id").collect()] == ["10", "9", "Z", "a", "é"]
+    assert numbered.count() == 10 and numbered.select("_user").distinct().count() == 2
+    assert {(r.b1, r.b2, r.sim) for r in sim.similar_businesses_exact(ratings).collect()} == {
+        (a, b, 1.0) for i, a in enumerate(["10", "9", "Z", "a", "é"]) for b in ["10", "9", "Z", "a", "é"][i + 1 :]
+    }
