@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from affinity.operators import pairs
 from affinity.operators.interactions import in_chunks
 from affinity.operators.minhash import lsh_candidates
 from affinity.operators.pairs import common_members, jaccard_pairs
@@ -29,6 +30,30 @@ def test_similar_sets_with_one_very_active_member(spark, seed, threshold):
     assert all(marked[k, "everyone"] for k, members in sets.items() if k != "alone" and len(members) * threshold > 1)
 
 
+def test_popular_members_only_form_pairs_that_need_them(spark, monkeypatch):
+    # Four very active users and a made-up crowd: most businesses share only one or two of the active ones.
+    draw = random.Random(7)
+    sets = {f"k{i:03d}": {f"m{i % 40}"} | {f"active{a}" for a in range(4) if draw.random() < 0.8 - 0.15 * a} for i in range(120)}
+    entries = spark.createDataFrame([(k, m) for k, members in sets.items() for m in members], "key string, member string")
+    formed = []
+    for name in ("pairs_within_groups", "join_in_slices"):
+        form = getattr(pairs, name)
+
+        def counted(*args, form=form, **options):
+            rows = form(*args, **options)
+            formed.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(pairs, name, counted)
+    found = {(r.id1, r.id2): r.n for r in pairs.overlap_pairs(entries, "key", "member", 3, hot_rows=10).collect()}
+    expected = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 3}
+    assert found == expected
+    # 120 pairs share an ordinary member; an active one adds only pairs of keys that both have two more popular ones.
+    active = sorted((f"active{a}" for a in range(4)), key=lambda m: -sum(m in s for s in sets.values()))
+    late = [sum(m in s and len(s & set(active[:i])) >= 2 for s in sets.values()) for i, m in enumerate(active)]
+    assert sum(formed) <= 120 + sum(n * (n - 1) // 2 for n in late)
+
+
 def test_no_entries_have_no_pairs(spark):
     assert jaccard_pairs(spark.createDataFrame([], "key string, member string"), "key", "member", 0.05).collect() == []
 
