@@ -9,6 +9,7 @@ from affinity.operators import pairs
 from affinity.operators.interactions import in_chunks
 from affinity.operators.minhash import lsh_candidates
 from affinity.operators.pairs import common_members, jaccard_pairs
+from affinity.plans import content as ct
 from affinity.plans import similarity as sim
 from affinity.plans.collaborative import common_neighbors
 
@@ -119,3 +120,14 @@ def test_pairs_are_searched_by_numbers_in_the_order_of_ids(spark):
     assert {(r.b1, r.b2, r.sim) for r in sim.similar_businesses_exact(ratings).collect()} == {
         (a, b, 1.0) for i, a in enumerate(["10", "9", "Z", "a", "é"]) for b in ["10", "9", "Z", "a", "é"][i + 1 :]
     }
+
+
+def test_user_profiles_travel_as_lists(spark, capsys):
+    reviews = spark.createDataFrame([("r1", "u1", "b1"), ("r2", "u1", "b2"), ("r3", "u1", "b2"), ("r4", "u2", "b2"), ("r5", "u3", "b3")], "review_id string, user_id string, business_id string")
+    words = [("b1", 1, "x"), ("b1", 2, "y"), ("b2", 1, "z"), ("b2", 2, "x")]
+    profiles = ct.user_word_profiles(reviews, spark.createDataFrame(words, "business_id string, rank int, word string"), max_words=3)
+    assert sorted(map(tuple, profiles.collect())) == [("u1", 1, "x"), ("u1", 2, "y"), ("u1", 3, "z"), ("u2", 1, "z"), ("u2", 2, "x")]
+    # Words get rows of their own only after the last shuffle.
+    profiles.explain()
+    plan = capsys.readouterr().out
+    assert "Generate posexplode" in plan and plan.index("Generate posexplode") < plan.index("Exchange")
