@@ -1,10 +1,23 @@
 """Rows that stay where they are read, on made-up tables."""
 
+import pytest
+
 from affinity.operators import validate
+from affinity.plans import content as ct
 
 REVIEWS = "review_id string, user_id string, stars double, ingested_at int"
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Only tables that are sent to all tasks on purpose are broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_only_repeated_reviews_are_shuffled(spark, monkeypatch):
     once = [(f"r{i}", "u", 3.0, 1) for i in range(50)]
     again = [("a", "u", 1.0, 1), ("a", "v", 2.0, 2), ("b", None, 4.0, 5), ("b", None, 4.0, 5)]
@@ -17,3 +30,20 @@ def test_only_repeated_reviews_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(validate, "_newest", lambda rows: shuffled.append(rows.count()) or newest(rows))
     assert sorted(map(tuple, validate.current_versions(reviews, columns).collect())) == expected
     assert shuffled == [len(again)]
+
+
+def test_word_counts_stay_where_they_are_stored(spark, no_small_tables):
+    reviews = spark.createDataFrame([("r1", "u", "b1", "good soup good"), ("r2", "u", "b2", "good bread")], "review_id string, user_id string, business_id string, text string")
+    weights = ct.business_tfidf(reviews, spark.createDataFrame([("the",)], "word string"))
+    assert {(r.business_id, r.term): r.weight for r in weights.collect()} == {("b1", "good"): 0.0, ("b1", "soup"): 0.5, ("b2", "good"): 0.0, ("b2", "bread"): 1.0}
+    assert "Exchange hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profiles_of_users_without_a_request_are_not_shuffled(spark, no_small_tables):
+    requests = spark.createDataFrame([(1, "u1", "b"), (2, "u1", "none"), (3, "new", "b")], "request_id long, user_id string, business_id string")
+    users = spark.createDataFrame([(f"u{i}", ["good", "soup"]) for i in range(20)], "user_id string, words array<string>")
+    business = spark.createDataFrame([("b", ["soup"])], "business_id string, words array<string>")
+    scores = ct.profile_cosine(requests, business, users)
+    assert {r.request_id: r.sim for r in scores.collect()} == {1: pytest.approx(0.5**0.5), 2: 0.0, 3: 0.0}
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
