@@ -69,6 +69,26 @@ def test_lists_equal_brute_force(spark, seed):
         assert tuple(row)[1:] == (len(relevant), len(entries), hits, hits / len(entries), hits / len(relevant))
 
 
+def test_raters_and_neighbors_of_the_most_rated_business_are_not_paired(spark, monkeypatch):
+    # A made-up crowd that rated one business only, which is related to all others.
+    businesses = [f"b{i:03d}" for i in range(100)]
+    rated = {(f"u{i:03d}", "hot"): float(i % 5 + 1) for i in range(100)} | {("u000", "b001"): 5.0, ("u001", "b099"): 1.0}
+    edges = {(b, "hot"): 1 / (2 + i % 50) for i, b in enumerate(businesses)} | {("b000", "b001"): 0.5, ("b002", "b099"): 0.5}
+    history = spark.createDataFrame([(*pair, stars) for pair, stars in rated.items()], f"{PAIR}, stars double")
+    model = spark.createDataFrame([(*pair, sim) for pair, sim in edges.items()], "b1 string, b2 string, sim double")
+    met = []
+
+    def counted(*args):
+        rows = join_in_slices(*args)
+        met.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(rc, "join_in_slices", counted)
+    got = {(r.user_id, r.business_id): (r["rank"], r.stars) for r in rc.recommend_items(history, model).collect()}
+    assert got == lists_of(rated, edges, 10, 10)
+    assert met == [len(rated)]
+
+
 def test_no_lists_give_null_precision(spark):
     history = spark.createDataFrame([("u", "b", 3.0)], f"{PAIR}, stars double")
     model = spark.createDataFrame([], "b1 string, b2 string, sim double")
