@@ -3,6 +3,7 @@
 import pytest
 
 from affinity.operators import validate
+from affinity.plans import collaborative as cf
 from affinity.plans import content as ct
 
 REVIEWS = "review_id string, user_id string, stars double, ingested_at int"
@@ -47,3 +48,15 @@ def test_profiles_of_users_without_a_request_are_not_shuffled(spark, no_small_ta
     assert {r.request_id: r.sim for r in scores.collect()} == {1: pytest.approx(0.5**0.5), 2: 0.0, 3: 0.0}
     plan = scores._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
+def test_edges_and_ratings_without_a_request_stay_where_they_are(spark, monkeypatch):
+    stored, store = [], cf.materialize
+    monkeypatch.setattr(cf, "materialize", lambda rows: stored.append(rows.count()) or store(rows))
+    pairs = spark.createDataFrame([("u1", "b1"), ("u1", "b2"), ("new", "b1")], "user_id string, business_id string")
+    history = spark.createDataFrame([(f"u{i}", f"b{j}", 4.0) for i in range(10) for j in (3, 4)], "user_id string, business_id string, stars double")
+    model = spark.createDataFrame([(f"b{i}", f"b{i + 2}", 0.5) for i in range(1, 30)], "b1 string, b2 string, sim double")
+    found = cf.item_neighbors(pairs, history, model)
+    assert sorted(map(tuple, found.collect())) == [("u1", "b1", "b3", 4.0, 0.5, 1), ("u1", "b2", "b4", 4.0, 0.5, 1)]
+    # The two ratings of u1, and the edges of b1 and b2.
+    assert stored == [2, 2]
